@@ -40,7 +40,8 @@ TIMESTAMP_PATTERN = (
 )
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -71,12 +72,12 @@ def _floor_units(instant: Column, seconds: int) -> Column:
 def minute_key(instant: Column | str) -> Column:
     """UTC wall-clock minute of an instant as ``TIMESTAMP_NTZ``; seconds are
     dropped, never rounded."""
-    return F.timestamp_add("MINUTE", _floor_units(_col(instant), 60), _EPOCH_NTZ)
+    return F.timestamp_add("MINUTE", _floor_units(_col(instant), 60), _epoch_ntz())
 
 
 def hour_key(instant: Column | str) -> Column:
     """UTC wall-clock hour of an instant as ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("HOUR", _floor_units(_col(instant), 3600), _EPOCH_NTZ)
+    return F.timestamp_add("HOUR", _floor_units(_col(instant), 3600), _epoch_ntz())
 
 
 def utc_date(instant: Column | str) -> Column:

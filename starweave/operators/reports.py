@@ -15,19 +15,18 @@ from starweave.functions.columns import (
 )
 from starweave.operators.star import derive_columns, kept_rows
 
-_ONE = F.lit(1)
 
 
 def platform_site_counts(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
     """Kept rows per (platform, site); a null platform is its own group."""
     return (kept_rows(raw, code).groupBy("platform_type", "site")
-            .agg(F.count(_ONE).alias("event_count")))
+            .agg(F.count(F.lit(1)).alias("event_count")))
 
 
 def events_per_minute_by_site(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
     """Kept rows per UTC minute and site."""
     return (kept_rows(raw, code).where(F.col("datetime_skey").isNotNull())
-            .groupBy("datetime_skey", "site").agg(F.count(_ONE).alias("event_count")))
+            .groupBy("datetime_skey", "site").agg(F.count(F.lit(1)).alias("event_count")))
 
 
 def top_videos_per_day(raw: DataFrame, k: int = 10, code: str = EVENT_CODE,
@@ -40,7 +39,7 @@ def top_videos_per_day(raw: DataFrame, k: int = 10, code: str = EVENT_CODE,
     counts = (kept_rows(raw, code)
               .where(F.col("datetime_skey").isNotNull() & F.col("video_title").isNotNull())
               .groupBy(utc_day("datetime_skey").alias("day"), "video_title")
-              .agg(F.count(_ONE).alias("event_count")))
+              .agg(F.count(F.lit(1)).alias("event_count")))
     order = [F.col("event_count").desc(), F.col("video_title").asc()]
     bucket = F.pmod(F.xxhash64("video_title"), F.lit(buckets))
     first = (counts.withColumn("_b", bucket)
@@ -56,7 +55,7 @@ def hourly_channel_volume(raw: DataFrame) -> DataFrame:
     instant = parse_utc("date_time")
     return (raw.select(hour_key(instant).alias("hour"), channel_of("title_path").alias("channel"))
             .where(F.col("hour").isNotNull())
-            .groupBy("hour", "channel").agg(F.count(_ONE).alias("rows")))
+            .groupBy("hour", "channel").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def _day_site_titles(raw: DataFrame, code: str) -> DataFrame:
@@ -83,7 +82,7 @@ def platform_daily_share(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
     """Each platform label's share of a UTC day's kept rows."""
     counts = (kept_rows(raw, code).where(F.col("datetime_skey").isNotNull())
               .groupBy(utc_day("datetime_skey").alias("day"), "platform_type")
-              .agg(F.count(_ONE).alias("event_count")))
+              .agg(F.count(F.lit(1)).alias("event_count")))
     # At most a few labels per day, so the per-day window is tiny.
     day_total = F.sum("event_count").over(Window.partitionBy("day"))
     return counts.select("day", "platform_type", "event_count",
@@ -94,7 +93,7 @@ def unknown_channels(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
     """Channels of kept rows that match no platform rule."""
     return (kept_rows(raw, code)
             .where(F.col("title_path").isNotNull() & F.col("platform_type").isNull())
-            .groupBy("channel", "site").agg(F.count(_ONE).alias("rows"))
+            .groupBy("channel", "site").agg(F.count(F.lit(1)).alias("rows"))
             .select("channel", "rows", "site"))
 
 
@@ -105,7 +104,7 @@ def file_quality(raw: DataFrame, code: str = EVENT_CODE, events_bytes: int = 150
     kept = F.coalesce(kept, F.lit(False))
     instant = parse_utc("date_time")
     return d.groupBy("file_name").agg(
-        F.count(_ONE).alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(kept).alias("kept_rows"),
         F.count_if(F.col("date_time").isNull()).alias("null_time"),
         F.count_if(F.col("date_time").isNotNull() & instant.isNull()).alias("bad_time"),
@@ -128,6 +127,6 @@ def late_rows(raw: DataFrame, arrivals: DataFrame, late_minutes: int = 60,
     joined = timed.join(first_seen, timed.file_name == first_seen.file_path)
     return (joined.where(lag_us > F.lit(late_minutes * 60 * 1_000_000))
             .groupBy("file_name")
-            .agg(F.count(_ONE).alias("late_rows"),
+            .agg(F.count(F.lit(1)).alias("late_rows"),
                  F.max(F.floor(lag_us / F.lit(60 * 1_000_000))).cast("bigint")
                  .alias("max_late_minutes")))
