@@ -9,8 +9,10 @@ with the keys of its members (null where the label is null).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,26 +118,46 @@ def build_star(raw: DataFrame, code: str = EVENT_CODE) -> Star:
                 fact_table(rows, video, platform, site))
 
 
+STAR_ROW_COLUMNS = ["datetime_skey", "video_title", "platform_type", "site", "events"]
+
+
+def emit_star(raw: DataFrame, sink: Callable[[DataFrame, str], None],
+              code: str = EVENT_CODE) -> None:
+    """Build the star and hand each table to ``sink(df, table)``,
+    dimensions first, facts last.
+
+    The raw log is filtered and parsed once: the kept rows, pruned to the
+    five columns the star needs, are persisted (memory, spilling to disk)
+    and every table is computed from them. A lost executor only costs a
+    recomputation of its partitions from the scan.
+    """
+    rows = kept_rows(raw, code).select(*STAR_ROW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        video = dim_video(rows)
+        platform = dim_platform(rows)
+        site = dim_site(rows)
+        sink(dim_date(rows), "dimdate")
+        sink(video, "dimvideo")
+        sink(platform, "dimplatform")
+        sink(site, "dimsite")
+        sink(fact_table(rows, video, platform, site), "facttable")
+    finally:
+        rows.unpersist()
+
+
 def write_star(raw: DataFrame, out_dir: str, code: str = EVENT_CODE) -> Star:
     """Build the star and write its five tables as Parquet below ``out_dir``.
 
-    Dimensions are written first and read back for the fact join, which
-    cuts the lineage; each table folder is replaced, so a rerun never
-    duplicates rows. Returns the written tables.
+    Each table folder is replaced, so a rerun never duplicates rows.
+    Returns the written tables.
     """
-    spark = raw.sparkSession
-    rows = kept_rows(raw, code)
-    paths = {t: f"{out_dir.rstrip('/')}/{t}" for t in
-             ("dimdate", "dimvideo", "dimplatform", "dimsite", "facttable")}
-    dim_date(rows).write.mode("overwrite").parquet(paths["dimdate"])
-    dim_video(rows).write.mode("overwrite").parquet(paths["dimvideo"])
-    dim_platform(rows).write.mode("overwrite").parquet(paths["dimplatform"])
-    dim_site(rows).write.mode("overwrite").parquet(paths["dimsite"])
-    video = spark.read.parquet(paths["dimvideo"])
-    platform = spark.read.parquet(paths["dimplatform"])
-    site = spark.read.parquet(paths["dimsite"])
-    fact_table(rows, video, platform, site).write.mode("overwrite").parquet(paths["facttable"])
-    return read_star(spark, out_dir)
+    root = out_dir.rstrip("/")
+
+    def to_parquet(df: DataFrame, table: str) -> None:
+        df.write.mode("overwrite").parquet(f"{root}/{table}")
+
+    emit_star(raw, to_parquet, code)
+    return read_star(raw.sparkSession, root)
 
 
 def read_star(spark, star_dir: str) -> Star:
