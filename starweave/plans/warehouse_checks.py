@@ -71,3 +71,23 @@ def create_star_schema(spark: SparkSession, tables_dir: str, database: str = "st
         t: f"{tables_dir.rstrip('/')}/{WAREHOUSE_PREFIX}{t}.parquet" for t in STAR_TABLES})
     names = warehouse.create_star_tables(spark, database, location)
     return warehouse.describe_tables(spark, names)
+
+
+def warehouse_key_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the warehouse star with one stable key per member and write
+    it to the shared folder; return the repaired fact table.
+
+    The summary of resolved and unresolved fact keys is written next to it
+    (``key_repair_report``).
+    """
+    from starweave.operators import warehouse
+    from starweave.session import work_dir
+
+    out = work_dir(spark, "warehouse_key_repair")
+    repaired, report = warehouse.repair_keys(_warehouse(spark, tables_dir))
+    for t in ("dimdate", "dimvideo", "dimplatform", "dimsite"):
+        repaired[t].write.mode("overwrite").parquet(f"{out}/{t}")
+    # Facts are rewritten against the dimensions just written.
+    repaired["facttable"].write.mode("overwrite").parquet(f"{out}/facttable")
+    report.write.mode("overwrite").parquet(f"{out}/key_repair_report")
+    return spark.read.parquet(f"{out}/facttable")
