@@ -29,23 +29,19 @@ def events_per_minute_by_site(raw: DataFrame, code: str = EVENT_CODE) -> DataFra
             .groupBy("datetime_skey", "site").agg(F.count(F.lit(1)).alias("event_count")))
 
 
-def top_videos_per_day(raw: DataFrame, k: int = 10, code: str = EVENT_CODE,
-                       buckets: int = 64) -> DataFrame:
+def top_videos_per_day(raw: DataFrame, k: int = 10, code: str = EVENT_CODE) -> DataFrame:
     """The ``k`` titles with most kept rows on each UTC day (ties by title).
 
-    Top-k runs in two rounds: first within (day, hash bucket of the title),
-    then within the day, so no task ever ranks all titles of a day.
+    The rank filter lets Spark keep only the top ``k`` per day in every task
+    before the shuffle by day (a partial window group limit), so a day's
+    task never receives all of that day's titles.
     """
     counts = (kept_rows(raw, code)
               .where(F.col("datetime_skey").isNotNull() & F.col("video_title").isNotNull())
               .groupBy(utc_day("datetime_skey").alias("day"), "video_title")
               .agg(F.count(F.lit(1)).alias("event_count")))
     order = [F.col("event_count").desc(), F.col("video_title").asc()]
-    bucket = F.pmod(F.xxhash64("video_title"), F.lit(buckets))
-    first = (counts.withColumn("_b", bucket)
-             .withColumn("_r", F.row_number().over(Window.partitionBy("day", "_b").orderBy(*order)))
-             .where(F.col("_r") <= k).drop("_b", "_r"))
-    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order)))
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select(
         "day", F.col("rank").cast("int").alias("rank"), "video_title", "event_count")
 
