@@ -21,6 +21,7 @@ from starweave.functions.columns import (
     minute_key, parse_utc, video_title,
 )
 from starweave.operators.keys import dense_keys, small_dense_keys
+from starweave.session import run_concurrently
 
 # Largest video dimension joined by broadcast; beyond it the fact join
 # shuffles both sides and adaptive execution splits skewed titles.
@@ -136,10 +137,11 @@ def emit_star(raw: DataFrame, sink: Callable[[DataFrame, str], None],
         video = dim_video(rows)
         platform = dim_platform(rows)
         site = dim_site(rows)
-        sink(dim_date(rows), "dimdate")
-        sink(video, "dimvideo")
-        sink(platform, "dimplatform")
-        sink(site, "dimsite")
+        # The four dimensions are independent jobs; facts come after all of them.
+        run_concurrently([lambda: sink(dim_date(rows), "dimdate"),
+                          lambda: sink(video, "dimvideo"),
+                          lambda: sink(platform, "dimplatform"),
+                          lambda: sink(site, "dimsite")])
         sink(fact_table(rows, video, platform, site), "facttable")
     finally:
         rows.unpersist()

@@ -47,3 +47,17 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def run_concurrently(tasks: list, max_workers: int | None = None) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent
+    jobs from driver threads; results come back in task order and the first
+    failure is raised. Spark schedules the jobs' tasks side by side, so small
+    independent writes share the cluster instead of queueing."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
