@@ -6,6 +6,7 @@ from starweave.functions.columns import (
     classify_site,
     contains_code,
     event_codes,
+    fill_default,
     hour_key,
     minute_key,
     minute_text,

@@ -138,12 +138,16 @@ def classify_platform(channel: Column | str) -> Column:
     return _last_match_wins(_col(channel), PLATFORM_RULES, F.lit(None).cast("string"))
 
 
+def fill_default(value: Column | str, default: str) -> Column:
+    """``value``, or the literal ``default`` where it is null."""
+    return F.coalesce(_col(value), F.lit(default))
+
+
 def classify_site(channel: Column | str) -> Column:
     """Site label of a channel, ``Not Applicable`` when no rule applies
     (including a null channel)."""
     c = _col(channel)
-    return F.coalesce(_last_match_wins(c, SITE_RULES, F.lit(None).cast("string")),
-                      F.lit(NOT_APPLICABLE))
+    return fill_default(_last_match_wins(c, SITE_RULES, F.lit(None).cast("string")), NOT_APPLICABLE)
 
 
 def event_codes(events: Column | str) -> Column:

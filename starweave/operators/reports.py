@@ -126,3 +126,24 @@ def late_rows(raw: DataFrame, arrivals: DataFrame, late_minutes: int = 60,
             .agg(F.count(F.lit(1)).alias("late_rows"),
                  F.max(F.floor(lag_us / F.lit(60 * 1_000_000))).cast("bigint")
                  .alias("max_late_minutes")))
+
+
+def title_channel_spread(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
+    """Titles of kept rows that appear under two or more channels (still one
+    video member each): channels, sites and rows per title."""
+    return (kept_rows(raw, code).where(F.col("video_title").isNotNull())
+            .groupBy("video_title")
+            .agg(F.count_distinct("channel").alias("channels"), F.count_distinct("site").alias("sites"),
+                 F.count(F.lit(1)).alias("rows"))
+            .where(F.col("channels") > 1))
+
+
+def minute_coverage(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
+    """Per UTC hour and site with kept events: minutes with events and
+    minutes without, to spot missing or late raw files."""
+    rows = kept_rows(raw, code).where(F.col("datetime_skey").isNotNull())
+    hour = F.date_trunc("hour", F.col("datetime_skey")).cast("timestamp_ntz")
+    return (rows.select(hour.alias("hour"), "site", "datetime_skey")
+            .groupBy("hour", "site").agg(F.count_distinct("datetime_skey").alias("active_minutes"))
+            .select("hour", "site", "active_minutes",
+                    (F.lit(60) - F.col("active_minutes")).alias("missing_minutes")))

@@ -86,16 +86,23 @@ def dim_site(rows: DataFrame) -> DataFrame:
     return small_dense_keys(labels, "site", "site_skey")
 
 
+def maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when a count proves it has at most
+    ``max_rows`` rows; otherwise leave the join strategy to Spark."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def attach_keys(rows: DataFrame, dim: DataFrame, label: str, key: str,
+                broadcast_rows: int = VIDEO_BROADCAST_ROWS) -> DataFrame:
+    """Left-join rows to a dimension on its label, adding the member key;
+    the row count is kept (a null or unknown label gets a null key)."""
+    return rows.join(maybe_broadcast(dim.select(label, key), broadcast_rows), label, "left")
+
+
 def attach_video_keys(rows: DataFrame, dimvideo: DataFrame,
                       broadcast_rows: int = VIDEO_BROADCAST_ROWS) -> DataFrame:
-    """Left-join rows to the video dimension on the title.
-
-    The dimension is broadcast only after its row count is checked.
-    """
-    dim = dimvideo.select("video_title", "video_skey")
-    if dim.count() <= broadcast_rows:
-        dim = F.broadcast(dim)
-    return rows.join(dim, "video_title", "left")
+    """Left-join rows to the video dimension on the title."""
+    return attach_keys(rows, dimvideo, "video_title", "video_skey", broadcast_rows)
 
 
 def fact_table(rows: DataFrame, dimvideo: DataFrame, dimplatform: DataFrame,
@@ -179,11 +186,9 @@ def star_join(fact: DataFrame, dimvideo: DataFrame, dimplatform: DataFrame,
     def one_per_key(dim, key, label):
         return dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(label).alias(label))
 
-    video = one_per_key(dimvideo, "video_skey", "video_title")
-    if video.count() <= broadcast_rows:
-        video = F.broadcast(video)
-    platform = F.broadcast(one_per_key(dimplatform, "platform_skey", "platform_type"))
-    site = F.broadcast(one_per_key(dimsite, "site_skey", "site"))
+    video = maybe_broadcast(one_per_key(dimvideo, "video_skey", "video_title"), broadcast_rows)
+    platform = maybe_broadcast(one_per_key(dimplatform, "platform_skey", "platform_type"), broadcast_rows)
+    site = maybe_broadcast(one_per_key(dimsite, "site_skey", "site"), broadcast_rows)
     return (fact.join(platform, "platform_skey", "left")
             .join(site, "site_skey", "left")
             .join(video, "video_skey", "left")

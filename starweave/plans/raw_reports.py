@@ -130,3 +130,13 @@ def raw_file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw file, rows more than an hour older than the file's arrival."""
     return reports.late_rows(_raw(spark, tables_dir), read_table(spark, tables_dir, "file_arrivals"))
+
+
+def title_channel_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles of kept rows shared by several channels."""
+    return reports.title_channel_spread(_raw(spark, tables_dir))
+
+
+def minute_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes with and without kept events per UTC hour and site."""
+    return reports.minute_coverage(_raw(spark, tables_dir))
