@@ -38,7 +38,6 @@ SITE_RULES = [
 TIMESTAMP_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 )
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -61,7 +60,10 @@ def parse_utc(text: Column | str) -> Column:
     anything outside the accepted layout, and impossible dates, give null.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the layout matches, a zone is present exactly when the text ends
+    # in Z or its sixth character from the end is the offset's sign.
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 

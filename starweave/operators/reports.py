@@ -142,7 +142,8 @@ def minute_coverage(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
     """Per UTC hour and site with kept events: minutes with events and
     minutes without, to spot missing or late raw files."""
     rows = kept_rows(raw, code).where(F.col("datetime_skey").isNotNull())
-    hour = F.date_trunc("hour", F.col("datetime_skey")).cast("timestamp_ntz")
+    m = F.col("datetime_skey")
+    hour = F.make_timestamp_ntz(F.year(m), F.month(m), F.dayofmonth(m), F.hour(m), F.lit(0), F.lit(0))
     return (rows.select(hour.alias("hour"), "site", "datetime_skey")
             .groupBy("hour", "site").agg(F.count_distinct("datetime_skey").alias("active_minutes"))
             .select("hour", "site", "active_minutes",

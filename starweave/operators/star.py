@@ -126,7 +126,20 @@ def build_star(raw: DataFrame, code: str = EVENT_CODE) -> Star:
                 fact_table(rows, video, platform, site))
 
 
-STAR_ROW_COLUMNS = ["datetime_skey", "video_title", "platform_type", "site", "events"]
+def dimension_labels(rows: DataFrame) -> DataFrame:
+    """Every distinct non-null label of the four dimensions from one pass
+    over the kept rows: ``dim`` (minute, video, platform or site), ``label``
+    (text labels) and ``minute``. Each task reduces its rows to distinct
+    labels before the shuffle, so the result is as small as the dimensions."""
+    pairs = F.array(
+        F.struct(F.lit("minute").alias("dim"), F.lit(None).cast("string").alias("label"),
+                 F.col("datetime_skey").alias("minute")),
+        *[F.struct(F.lit(d).alias("dim"), F.col(c).alias("label"),
+                   F.lit(None).cast("timestamp_ntz").alias("minute"))
+          for d, c in (("video", "video_title"), ("platform", "platform_type"), ("site", "site"))])
+    return (rows.select(F.inline(pairs))
+            .where(F.col("label").isNotNull() | F.col("minute").isNotNull())
+            .groupBy("dim", "label", "minute").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def emit_star(raw: DataFrame, sink: Callable[[DataFrame, str], None],
@@ -134,24 +147,32 @@ def emit_star(raw: DataFrame, sink: Callable[[DataFrame, str], None],
     """Build the star and hand each table to ``sink(df, table)``,
     dimensions first, facts last.
 
-    The raw log is filtered and parsed once: the kept rows, pruned to the
-    five columns the star needs, are persisted (memory, spilling to disk)
-    and every table is computed from them. A lost executor only costs a
-    recomputation of its partitions from the scan.
+    Two passes over the raw log: one collects every dimension's distinct
+    labels in a single aggregation (kept in memory while the dimensions are
+    numbered: it holds one row per label, not per event), the other builds
+    the facts. Nothing of the size of the log is cached.
     """
-    rows = kept_rows(raw, code).select(*STAR_ROW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept_rows(raw, code)
+    labels = dimension_labels(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        video = dim_video(rows)
-        platform = dim_platform(rows)
-        site = dim_site(rows)
+        def members(dim: str, column: str) -> DataFrame:
+            return labels.where(F.col("dim") == dim).select(F.col(column).alias(column))
+
+        video = dense_keys(members("video", "label").withColumnRenamed("label", "video_title"),
+                           ["video_title"], "video_skey").select("video_skey", "video_title")
+        platform = small_dense_keys(members("platform", "label").withColumnRenamed("label", "platform_type"),
+                                    "platform_type", "platform_skey")
+        site = small_dense_keys(members("site", "label").withColumnRenamed("label", "site"),
+                                "site", "site_skey")
+        minutes = members("minute", "minute").withColumnRenamed("minute", "datetime_skey")
         # The four dimensions are independent jobs; facts come after all of them.
-        run_concurrently([lambda: sink(dim_date(rows), "dimdate"),
+        run_concurrently([lambda: sink(minutes, "dimdate"),
                           lambda: sink(video, "dimvideo"),
                           lambda: sink(platform, "dimplatform"),
                           lambda: sink(site, "dimsite")])
         sink(fact_table(rows, video, platform, site), "facttable")
     finally:
-        rows.unpersist()
+        labels.unpersist()
 
 
 def write_star(raw: DataFrame, out_dir: str, code: str = EVENT_CODE) -> Star:
