@@ -18,7 +18,7 @@ from starweave.schemas import FOREIGN_KEYS, PRIMARY_KEYS, STAR_SCHEMAS
 
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -49,7 +49,7 @@ def null_counts(tables: dict[str, DataFrame], prefix: str = "") -> DataFrame:
                                   F.col(c).cast("bigint").alias("null_count"))
                          for c in df.columns])
         out.append(wide.select(F.inline(rows)))
-    return _union(out)
+    return union_all(out)
 
 
 def _length(value: Column, unit: str) -> Column:
@@ -98,12 +98,12 @@ def foreign_key_violations(fact: DataFrame, column: str, dim: DataFrame,
 
 def star_foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     fact = tables["facttable"]
-    return _union([foreign_key_violations(fact, col, tables[dim])
+    return union_all([foreign_key_violations(fact, col, tables[dim])
                    for col, dim in FOREIGN_KEYS.items()])
 
 
 def star_primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([primary_key_violations(tables[t], t, k) for t, k in PRIMARY_KEYS.items()])
+    return union_all([primary_key_violations(tables[t], t, k) for t, k in PRIMARY_KEYS.items()])
 
 
 def constraint_summary(tables: dict[str, DataFrame], length_limits: dict,
@@ -140,4 +140,4 @@ def constraint_summary(tables: dict[str, DataFrame], length_limits: dict,
         F.lit(prefix + "facttable").alias("table_name"), F.lit("foreign_key").alias("constraint_type"),
         F.col("fk_column").alias("column_name"),
         F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violating_rows")))
-    return _union(parts)
+    return union_all(parts)

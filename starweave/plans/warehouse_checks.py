@@ -31,13 +31,13 @@ def check_length_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "video_log")
     parts += [quality.over_limit(raw, "video_log", c, limit, unit)
               for c, (limit, unit) in RAW_LENGTH_LIMITS.items()]
-    return quality._union(parts)
+    return quality.union_all(parts)
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated or null primary keys of the warehouse dimensions."""
     tables = _warehouse(spark, tables_dir)
-    return quality._union([quality.primary_key_violations(tables[t], WAREHOUSE_PREFIX + t, k)
+    return quality.union_all([quality.primary_key_violations(tables[t], WAREHOUSE_PREFIX + t, k)
                            for t, k in quality.PRIMARY_KEYS.items()])
 
 

@@ -5,8 +5,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# Raw file layout: a header line naming these three text columns.
-RAW_CSV_COLUMNS = ["DateTime", "VideoTitle", "events"]
+# Raw file layout: header names of the three text columns and their column names.
 RAW_COLUMNS = {"DateTime": "date_time", "VideoTitle": "title_path", "events": "events"}
 
 STAR_TABLES = ["dimdate", "dimvideo", "dimplatform", "dimsite", "facttable"]
