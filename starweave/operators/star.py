@@ -139,7 +139,7 @@ def dimension_labels(rows: DataFrame) -> DataFrame:
           for d, c in (("video", "video_title"), ("platform", "platform_type"), ("site", "site"))])
     return (rows.select(F.inline(pairs))
             .where(F.col("label").isNotNull() | F.col("minute").isNotNull())
-            .groupBy("dim", "label", "minute").agg(F.count(F.lit(1)).alias("rows")))
+            .distinct())
 
 
 def emit_star(raw: DataFrame, sink: Callable[[DataFrame, str], None],
@@ -155,16 +155,13 @@ def emit_star(raw: DataFrame, sink: Callable[[DataFrame, str], None],
     rows = kept_rows(raw, code)
     labels = dimension_labels(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        def members(dim: str, column: str) -> DataFrame:
-            return labels.where(F.col("dim") == dim).select(F.col(column).alias(column))
-
-        video = dense_keys(members("video", "label").withColumnRenamed("label", "video_title"),
-                           ["video_title"], "video_skey").select("video_skey", "video_title")
-        platform = small_dense_keys(members("platform", "label").withColumnRenamed("label", "platform_type"),
-                                    "platform_type", "platform_skey")
-        site = small_dense_keys(members("site", "label").withColumnRenamed("label", "site"),
-                                "site", "site_skey")
-        minutes = members("minute", "minute").withColumnRenamed("minute", "datetime_skey")
+        def of(dim: str, column: str, name: str) -> DataFrame:
+            return labels.where(F.col("dim") == dim).select(F.col(column).alias(name))
+
+        video = dim_video(of("video", "label", "video_title"))
+        platform = dim_platform(of("platform", "label", "platform_type"))
+        site = dim_site(of("site", "label", "site"))
+        minutes = dim_date(of("minute", "minute", "datetime_skey"))
         # The four dimensions are independent jobs; facts come after all of them.
         run_concurrently([lambda: sink(minutes, "dimdate"),
                           lambda: sink(video, "dimvideo"),

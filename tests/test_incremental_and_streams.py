@@ -4,7 +4,6 @@ files, and stream results equal to the batch transform after a restart."""
 import os
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from starweave.operators import incremental, loading, star
