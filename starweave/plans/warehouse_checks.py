@@ -67,6 +67,7 @@ def create_star_schema(spark: SparkSession, tables_dir: str, database: str = "st
     from starweave.session import work_dir
 
     location = work_dir(spark, "create_star_schema", fresh=True)
+    warehouse.create_database(spark, database, location)
     warehouse.register_tables(spark, database, {
         t: f"{tables_dir.rstrip('/')}/{WAREHOUSE_PREFIX}{t}.parquet" for t in STAR_TABLES})
     names = warehouse.create_star_tables(spark, database, location)
