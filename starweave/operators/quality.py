@@ -96,10 +96,30 @@ def foreign_key_violations(fact: DataFrame, column: str, dim: DataFrame,
                           "fact_rows")
 
 
+def _match_text(df: DataFrame, column: str) -> Column:
+    """Key values as exact text for matching (full timestamp precision)."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (TimestampNTZType, TimestampType)):
+        return F.date_format(F.col(column), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.col(column).cast("string")
+
+
 def star_foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Unmatched non-null keys of all four fact foreign keys from a single
+    pass over the facts: each fact row yields one (column, key) pair per
+    foreign key, pairs are counted map-side, and only the distinct pairs
+    meet the dimension keys in one anti-join."""
     fact = tables["facttable"]
-    return union_all([foreign_key_violations(fact, col, tables[dim])
-                   for col, dim in FOREIGN_KEYS.items()])
+    pairs = F.array(*[F.struct(F.lit(col).alias("fk_column"), _match_text(fact, col).alias("_match"),
+                               key_text(fact, col).alias("key_text"))
+                      for col in FOREIGN_KEYS])
+    counted = (fact.select(F.inline(pairs)).where(F.col("_match").isNotNull())
+               .groupBy("fk_column", "_match", "key_text").agg(F.count(F.lit(1)).alias("fact_rows")))
+    members = union_all([
+        tables[dim].select(F.lit(col).alias("fk_column"), _match_text(tables[dim], col).alias("_match"))
+        for col, dim in FOREIGN_KEYS.items()]).where(F.col("_match").isNotNull()).distinct()
+    return (counted.join(members, ["fk_column", "_match"], "left_anti")
+            .groupBy("fk_column", "key_text").agg(F.sum("fact_rows").cast("bigint").alias("fact_rows")))
 
 
 def star_primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
