@@ -68,6 +68,22 @@ def over_limit(df: DataFrame, table: str, column: str, limit: int, unit: str) ->
                     F.lit(limit).alias("limit_value"), F.lit(unit).alias("unit"), "rows"))
 
 
+def over_limits(df: DataFrame, table: str, limits: dict[str, tuple[int, str]]) -> DataFrame:
+    """``over_limit`` for several columns of one table in a single pass:
+    each row contributes only its over-limit values, which are then counted
+    per distinct value."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                                 _length(F.col(c), unit).cast("int").alias("length"),
+                                 F.lit(limit).alias("limit_value"), F.lit(unit).alias("unit"))
+                        for c, (limit, unit) in limits.items()])
+    violating = F.filter(entries, lambda e: e["length"] > e["limit_value"])
+    return (df.select(F.inline(violating))
+            .groupBy("column_name", "value", "length", "limit_value", "unit")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "length",
+                    "limit_value", "unit", "rows"))
+
+
 def primary_key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values held by more than one row, and the null key: rows and
     distinct whole rows per key. Whole rows are grouped first (nulls equal),

@@ -26,11 +26,13 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_length_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values over their declared limit in the warehouse and the raw log."""
     tables = _warehouse(spark, tables_dir)
-    parts = [quality.over_limit(tables[t], WAREHOUSE_PREFIX + t, c, limit, unit)
-             for (t, c), (limit, unit) in STAR_LENGTH_LIMITS.items()]
-    raw = read_table(spark, tables_dir, "video_log")
-    parts += [quality.over_limit(raw, "video_log", c, limit, unit)
-              for c, (limit, unit) in RAW_LENGTH_LIMITS.items()]
+    per_table: dict[str, dict] = {}
+    for (t, c), limit in STAR_LENGTH_LIMITS.items():
+        per_table.setdefault(t, {})[c] = limit
+    parts = [quality.over_limits(tables[t], WAREHOUSE_PREFIX + t, limits)
+             for t, limits in per_table.items()]
+    parts.append(quality.over_limits(read_table(spark, tables_dir, "video_log"), "video_log",
+                                     RAW_LENGTH_LIMITS))
     return quality.union_all(parts)
 
 
