@@ -8,17 +8,17 @@ from starweave.operators import incremental
 from starweave.session import read_table, work_dir
 
 
-def star_incremental_load(spark: SparkSession, tables_dir: str, runs: int = 4) -> DataFrame:
+def star_incremental_load(spark: SparkSession, tables_dir: str, files_per_run: int = 1) -> DataFrame:
     """Load the raw files into an empty star in order of their first
-    arrival notice, in ``runs`` successive runs; return the final dimension
-    members (dimension, skey, label).
+    arrival notice, ``files_per_run`` files per run (one by default); return
+    the final dimension members (dimension, skey, label).
 
     Keys do not depend on how files are grouped into runs: each run numbers
     its new labels by the arrival of the file they first appear in, exactly
-    as one run per file would.
+    as one run per file would, so a backfill may take many files per run.
     """
     raw = read_table(spark, tables_dir, "video_log")
     ranked = incremental.file_arrival_order(raw, read_table(spark, tables_dir, "file_arrivals"))
     star_dir = work_dir(spark, "star_incremental", fresh=True)
-    incremental.load_in_runs(ranked, star_dir, runs=runs)
+    incremental.load_in_runs(ranked, star_dir, files_per_run=files_per_run)
     return incremental.dimension_members(spark, star_dir)
