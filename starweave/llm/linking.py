@@ -27,35 +27,44 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def linked_items(keys: DataFrame, traits: DataFrame, may_match: Callable[[Column, Column], Column],
-                 similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def bits_apart(a: Column, b: Column, words: int) -> Column:
+    """In how many bits two bitmaps, arrays of ``words`` longs, differ."""
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))
+
+
+def linked_items(keys: DataFrame, describe: Callable[[DataFrame], DataFrame],
+                 may_match: Callable[[Column, Column], Column],
+                 similar: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Links ``a, b`` that connect all similar items (not every pair of them).
 
-    ``keys`` has rows ``key, item``, which may repeat; ``traits`` has one row
-    per item with column ``item`` and a struct ``traits``; ``may_match`` is a
-    cheap necessary condition on two such structs; ``similar`` takes pairs
-    ``a, b`` and returns those that are similar.
+    ``keys`` has rows ``key, item``, which may repeat. ``describe`` gets the
+    items that share a key (column ``item``) and returns one row for each,
+    with a struct ``traits`` and whatever ``similar`` needs. ``may_match`` is a
+    cheap necessary condition on two such structs. ``similar`` gets pairs
+    ``a, b`` and the described items and returns the pairs that are similar.
     """
     of_key = Window.partitionBy("key")
     shared = saved(keys.select("key", "item", F.min("item").over(of_key).alias("leader"),
                                F.max("item").over(of_key).alias("last"))
-                   .where("leader < last").select("key", "item", "leader").distinct()
-                   .join(traits, "item"), "shared-keys")
+                   .where("leader < last").select("key", "item", "leader").distinct(), "shared-keys")
+    described = saved(describe(shared.select("item").distinct()), "described")
+    traits = described.select("item", "traits")
+
     leaders = traits.select(F.col("item").alias("leader"), F.col("traits").alias("leader_traits"))
-    stars = (shared.where("item <> leader").select("leader", "item", "traits")
-             .dropDuplicates(["leader", "item"]).join(leaders, "leader")
+    stars = (shared.where("item <> leader").select("leader", "item").distinct()
+             .join(traits, "item").join(leaders, "leader")
              .where(may_match(F.col("leader_traits"), F.col("traits")))
              .select(F.col("leader").alias("a"), F.col("item").alias("b")))
-    first = saved(similar(stars), "links")
+    first = saved(similar(stars, described).select("a", "b"), "links")
 
     roots = connected_components(first)
     items = shared.join(roots, shared["item"] == roots["node"], "left").select(
-        "key", "item", "traits", F.coalesce("root", "item").alias("root"))
+        "key", "item", F.coalesce("root", "item").alias("root"))
     main = (items.groupBy("key", "root").agg(F.count("*").alias("n"))
             .groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"),
                                 F.count("*").alias("roots"))
             .where("roots > 1").drop("roots"))
-    open_items = saved(items.join(main, "key"), "open-keys")
+    open_items = saved(items.join(main, "key").join(traits, "item"), "open-keys")
     one, other = open_items.where("root <> main").alias("one"), open_items.alias("other")
     crossing = (one.join(other, (F.col("one.key") == F.col("other.key"))
                          & (F.col("one.root") != F.col("other.root"))
@@ -64,4 +73,4 @@ def linked_items(keys: DataFrame, traits: DataFrame, may_match: Callable[[Column
                          & may_match(F.col("one.traits"), F.col("other.traits")))
                 .select(F.least("one.item", "other.item").alias("a"),
                         F.greatest("one.item", "other.item").alias("b")).distinct())
-    return first.select("a", "b").union(saved(similar(crossing), "links").select("a", "b"))
+    return first.union(saved(similar(crossing, described).select("a", "b"), "links"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.components import connected_components
-from starweave.llm.linking import linked_items, saved
+from starweave.llm.linking import bits_apart, linked_items, saved
 from starweave.llm.words import hash_words, shingles, signed, split_words
 from starweave.session import read_table
 
@@ -111,14 +111,16 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
     items = saved(rows.where("item is not null").groupBy("item").agg(
         F.min(F.struct("doc_id", "text_hash", "size", "bitmap", "firsts")).alias("one"),
         F.min("doc_id").alias("smallest")), "ngram-items")
-    pick = items.select("item", F.col("one.doc_id").alias("doc_id"), F.col("one.text_hash").alias("text_hash"))
+
+    def describe_items(wanted: DataFrame) -> DataFrame:
+        return items.join(wanted, "item").select(
+            "item", F.struct("one.size", "one.bitmap").alias("traits"), F.col("one.size").alias("size"),
+            F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("hash"))
 
     def may_match(a: Column, b: Column) -> Column:
-        total = a["size"] + b["size"]
-        differ = sum((F.bit_count(a["bitmap"][i].bitwiseXOR(b["bitmap"][i])) for i in range(BITMAP_WORDS)),
-                     F.lit(0))
+        differ = bits_apart(a["bitmap"], b["bitmap"], BITMAP_WORDS)
         return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
-                & ((100 + percent) * differ <= (100 - percent) * total))
+                & ((100 + percent) * differ <= (100 - percent) * (a["size"] + b["size"])))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The n-grams of each text by fragment."""
@@ -136,15 +138,14 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
                 [pa.array(items, pa.int64()), pa.array(numbers, pa.int32()),
                  pa.array(parts, pa.list_(pa.int64()))], names=["item", "fragment", "ngrams"])
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def similar(pairs: DataFrame, described: DataFrame) -> DataFrame:
         pairs = saved(pairs, "candidates")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().join(pick, "item")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().join(described, "item")
         parts = saved(
-            texts.join(wanted.withColumnRenamed("doc_id", "id").withColumnRenamed("text_hash", "hash"),
-                       F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+            texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
             .select("item", "text").mapInArrow(cut, "item long, fragment int, ngrams array<long>")
             .dropDuplicates(["item", "fragment"]), "fragments")
-        sizes = items.select("item", F.col("one.size").alias("size"))
+        sizes = described.select("item", "size")
         return (pairs
                 .join(parts.select(F.col("item").alias("b"), "fragment", F.col("ngrams").alias("of_b")), "b")
                 .join(parts.select(F.col("item").alias("a"), "fragment", F.col("ngrams").alias("of_a")),
@@ -157,8 +158,7 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
                 .select("a", "b"))
 
     links = linked_items(items.select(F.explode("one.firsts").alias("key"), "item"),
-                         items.select("item", F.struct("one.size", "one.bitmap").alias("traits")),
-                         may_match, similar)
+                         describe_items, may_match, similar)
     roots = connected_components(links)
     labelled = items.join(roots, items["item"] == roots["node"], "left").select(
         "item", "smallest", F.coalesce("root", "item").alias("root"))
