@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.components import connected_components
-from starweave.llm.linking import bits_apart, linked_items, saved
+from starweave.llm.linking import bits_apart, linked_items, rows_of, saved
 from starweave.session import read_table
 
 #: Lines within so many edits (characters inserted, deleted or replaced) are alike.
@@ -133,7 +133,7 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     bigram_map = F.pandas_udf(bigram_maps, "array<long>")
 
     def describe(wanted: DataFrame) -> DataFrame:
-        return (lines.join(wanted, "item").dropDuplicates(["item"])
+        return (rows_of(lines.select("item", "line"), saved(wanted, "wanted"), "item").dropDuplicates(["item"])
                 .select("item", "line", F.struct(F.length("line").alias("chars"),
                                                  bigram_map("line").alias("bitmap")).alias("traits")))
 

@@ -27,6 +27,18 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def rows_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` joined with the few ``wanted`` ones on a column that holds hashes.
+
+    Most rows are dropped before the shuffle, by a broadcast list of the hash
+    buckets that are wanted: 2^18 small numbers at most, whatever the input.
+    """
+    bucket = F.pmod(column, F.lit(1 << 18))
+    buckets = wanted.select(bucket.alias("wanted_bucket")).distinct()
+    return (rows.join(F.broadcast(buckets), bucket == F.col("wanted_bucket"), "left_semi")
+            .join(wanted, column))
+
+
 def bits_apart(a: Column, b: Column, words: int) -> Column:
     """In how many bits two bitmaps, arrays of ``words`` longs, differ."""
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.components import connected_components
-from starweave.llm.linking import bits_apart, linked_items, saved
+from starweave.llm.linking import bits_apart, linked_items, rows_of, saved
 from starweave.llm.words import hash_words, shingles, signed, split_words
 from starweave.session import read_table
 
@@ -27,7 +27,7 @@ ORDER_BUCKETS = 1 << 18
 #: Pieces that the global order is cut into.
 FRAGMENTS = 4
 #: 64-bit words of the bitmap that bounds how much two sets differ.
-BITMAP_WORDS = 8
+BITMAP_WORDS = 32
 
 
 def ngram_set(text: str | None, width: int) -> np.ndarray:
@@ -69,7 +69,7 @@ def ngram_order(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
 def bitmap(found: np.ndarray) -> np.ndarray:
     """Parity bitmap of a set: two sets differ in at least as many elements as
     their bitmaps in bits."""
-    odd = np.bincount(found >> np.uint64(64 - 9), minlength=64 * BITMAP_WORDS) & 1
+    odd = np.bincount(found >> np.uint64(64 - 11), minlength=64 * BITMAP_WORDS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -115,7 +115,7 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
     def describe_items(wanted: DataFrame) -> DataFrame:
         return items.join(wanted, "item").select(
             "item", F.struct("one.size", "one.bitmap").alias("traits"), F.col("one.size").alias("size"),
-            F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("hash"))
+            F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("text_hash"))
 
     def may_match(a: Column, b: Column) -> Column:
         differ = bits_apart(a["bitmap"], b["bitmap"], BITMAP_WORDS)
@@ -140,9 +140,10 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
 
     def similar(pairs: DataFrame, described: DataFrame) -> DataFrame:
         pairs = saved(pairs, "candidates")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().join(described, "item")
+        wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
+                       .join(described.select("item", "id", "text_hash"), "item"), "wanted")
         parts = saved(
-            texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+            rows_of(texts, wanted, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("id")))
             .select("item", "text").mapInArrow(cut, "item long, fragment int, ngrams array<long>")
             .dropDuplicates(["item", "fragment"]), "fragments")
         sizes = described.select("item", "size")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starweave.llm.linking import saved
+from starweave.llm.linking import rows_of, saved
 from starweave.llm.words import hash_words, mix, shingles, signed, split_words
 from starweave.session import read_table
 
@@ -131,8 +131,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("item"), "text").where("text is not null")
     pairs = saved(candidate_pairs(window_keys(texts)), "passage-candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-    described = saved(texts.join(wanted, "item").groupBy("item").agg(
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "wanted")
+    described = saved(rows_of(texts, wanted, "item").groupBy("item").agg(
         F.first("text").alias("text"), F.min("doc_id").alias("doc_id")), "passage-texts")
 
     @F.pandas_udf("array<struct<start:long,end:long,own:boolean>>")
