@@ -26,8 +26,9 @@ from starweave.session import read_table
 ORDER_BUCKETS = 1 << 18
 #: Pieces that the global order is cut into.
 FRAGMENTS = 4
-#: 64-bit words of the bitmap that bounds how much two sets differ.
-BITMAP_WORDS = 32
+#: 64-bit words of the bitmap that bounds how much two sets differ, and of its
+#: short form, which travels with every key.
+BITMAP_WORDS, SHORT_WORDS = 32, 8
 
 
 def ngram_set(text: str | None, width: int) -> np.ndarray:
@@ -112,13 +113,18 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
         F.min(F.struct("doc_id", "text_hash", "size", "bitmap", "firsts")).alias("one"),
         F.min("doc_id").alias("smallest")), "ngram-items")
 
+    # A bitmap folded onto itself is the parity bitmap of wider buckets.
+    short = F.array(*[F.expr(" ^ ".join(f"one.bitmap[{i}]" for i in range(word, BITMAP_WORDS, SHORT_WORDS)))
+                      for word in range(SHORT_WORDS)])
+
     def describe_items(wanted: DataFrame) -> DataFrame:
         return items.join(wanted, "item").select(
-            "item", F.struct("one.size", "one.bitmap").alias("traits"), F.col("one.size").alias("size"),
+            "item", F.struct("one.size", short.alias("bitmap")).alias("traits"),
+            F.struct("one.size", "one.bitmap").alias("set"),
             F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("text_hash"))
 
-    def may_match(a: Column, b: Column) -> Column:
-        differ = bits_apart(a["bitmap"], b["bitmap"], BITMAP_WORDS)
+    def may_match(a: Column, b: Column, words: int = SHORT_WORDS) -> Column:
+        differ = bits_apart(a["bitmap"], b["bitmap"], words)
         return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
                 & ((100 + percent) * differ <= (100 - percent) * (a["size"] + b["size"])))
 
@@ -139,24 +145,24 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
                  pa.array(parts, pa.list_(pa.int64()))], names=["item", "fragment", "ngrams"])
 
     def similar(pairs: DataFrame, described: DataFrame) -> DataFrame:
-        pairs = saved(pairs, "candidates")
+        sets = described.select("item", "set")
+        pairs = saved(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+                      .where(may_match(F.col("set_a"), F.col("set_b"), BITMAP_WORDS))
+                      .select("a", "b", F.col("set_a.size").alias("size_a"), F.col("set_b.size").alias("size_b")),
+                      "candidates")
         wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
                        .join(described.select("item", "id", "text_hash"), "item"), "wanted")
         parts = saved(
             rows_of(texts, wanted, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("id")))
             .select("item", "text").mapInArrow(cut, "item long, fragment int, ngrams array<long>")
             .dropDuplicates(["item", "fragment"]), "fragments")
-        sizes = described.select("item", "size")
         return (pairs
                 .join(parts.select(F.col("item").alias("b"), "fragment", F.col("ngrams").alias("of_b")), "b")
                 .join(parts.select(F.col("item").alias("a"), "fragment", F.col("ngrams").alias("of_a")),
                       ["a", "fragment"])
-                .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"))
-                .groupBy("a", "b").agg(F.sum("common").alias("common"))
-                .join(sizes.select(F.col("item").alias("a"), F.col("size").alias("size_a")), "a")
-                .join(sizes.select(F.col("item").alias("b"), F.col("size").alias("size_b")), "b")
-                .where(100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common")))
-                .select("a", "b"))
+                .groupBy("a", "b", "size_a", "size_b")
+                .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("common"))
+                .where(100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))))
 
     links = linked_items(items.select(F.explode("one.firsts").alias("key"), "item"),
                          describe_items, may_match, similar)
