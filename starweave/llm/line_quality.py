@@ -58,7 +58,7 @@ def boilerplate_lines(documents: DataFrame, host: str, min_documents: int = MIN_
                               F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
              .where("line is not null").distinct())
     counts = lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
-    totals = (documents.select(F.col(host).alias("owner"), longest.alias("document")).distinct()
+    totals = (lines.select(F.col("host").alias("owner"), "document").distinct()
               .groupBy("owner").agg(F.count("*").alias("all_documents")))
     return (counts.where(F.col("documents") >= min_documents)
             .join(totals, F.col("host").eqNullSafe(F.col("owner")))
