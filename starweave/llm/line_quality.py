@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.llm.linking import saved
 from starweave.session import read_table
 
 #: Characters of a word: anything but blank, tab, line breaks, vertical tab and form feed.
@@ -54,9 +55,9 @@ def boilerplate_lines(documents: DataFrame, host: str, min_documents: int = MIN_
     """
     longest = F.xxhash64(normal_line(F.array_max(F.transform(
         lines_of(F.col("text")), lambda line: F.struct(F.length(line).alias("n"), line.alias("line"))))["line"]))
-    lines = (documents.select(F.col(host).alias("host"), longest.alias("document"),
-                              F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
-             .where("line is not null").distinct())
+    lines = saved(documents.select(F.col(host).alias("host"), longest.alias("document"),
+                                   F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
+                  .where("line is not null").distinct(), "line-hashes")
     counts = lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
     totals = (lines.select(F.col("host").alias("owner"), "document").distinct()
               .groupBy("owner").agg(F.count("*").alias("all_documents")))
