@@ -22,7 +22,7 @@ from starweave.llm.words import hash_words, shingles
 from starweave.session import read_table
 
 #: Words of a window that count (1) and that are ignored (0).
-MASKS = ("1111111111", "1110111011", "1101101111", "1011110110")
+MASKS = ("1110111011", "1101101111", "1011110110")
 #: A leak is at least so many words long (an item shorter than that, all of it)...
 LEAST_WORDS = 13
 #: ...of which this share agrees.
