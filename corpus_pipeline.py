@@ -23,7 +23,9 @@ def _with_text(documents: DataFrame, changed: DataFrame, text: str) -> DataFrame
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and boilerplate lines of the rest."""
-    return _with_text(docs, line_quality.judge_documents(docs).where("quality.kept"), "quality.text")
+    # Saved first: a filter on the verdict would be pushed below the measures and repeat them.
+    judged = saved(line_quality.judge_documents(docs), "judged")
+    return _with_text(docs, judged.where("quality.kept"), "quality.text")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
