@@ -68,7 +68,9 @@ def parse_utc(text: Column | str) -> Column:
 
 
 def _floor_units(instant: Column, seconds: int) -> Column:
-    return F.floor(F.unix_micros(instant) / F.lit(seconds * 1_000_000))
+    # Whole numbers throughout: a double cannot hold the microseconds of far dates.
+    micros, unit = F.unix_micros(instant), F.lit(seconds * 1_000_000)
+    return F.call_function("div", micros - F.pmod(micros, unit), unit)
 
 
 def minute_key(instant: Column | str) -> Column:

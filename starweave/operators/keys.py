@@ -2,90 +2,44 @@
 
 A key is ``start`` plus the 0-based rank of a member in ascending order of
 its sort columns (binary string order for text). A window over all members
-would put every member in one task, so large dimensions are ranked in
-slices instead:
-
-1. count the members; a dimension of at most ``single_task_rows`` members
-   is ranked with one window (a proven bound on that task);
-2. otherwise draw a sample of sort values (about ``samples_per_slice`` per
-   slice, collected to the driver: its size depends on the number of slices,
-   not on the data) and take every k-th value as a slice boundary;
-3. tag each member with its slice (the number of boundaries below it),
-   count members per slice, and turn the counts into offsets with a window
-   over one row per slice;
-4. number members within their slice and add the slice's offset.
-
-The boundaries are literal values, so every step is a deterministic
-function of the member set: recomputing a lost partition yields the same
-keys, and nothing needs to be materialized first.
+would put every member in one task, so members are range-partitioned and
+written once to the shared folder with the number of their range. Ranges are
+then counted, and each member gets its rank in its range plus the members of
+all ranges before it. The method is the same for every size.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.session import shuffle_partitions
+from starweave.session import shuffle_partitions, work_dir
 
-_SLICE = "_key_slice"
+_RANGE = "_key_range"
 _OFFSET = "_key_offset"
 
-SINGLE_TASK_ROWS = 200_000
-
-
-def _row(order_by: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order_by]) if len(order_by) > 1 else F.col(order_by[0])
-
-
-def _literal(values: list, order_by: list[str], schema) -> Column:
-    if len(order_by) == 1:
-        return F.lit(values[0]).cast(schema[order_by[0]].dataType)
-    return F.struct(*[F.lit(v).cast(schema[c].dataType).alias(c) for v, c in zip(values, order_by)])
-
-
-def slice_boundaries(members: DataFrame, order_by: list[str], slices: int,
-                     total: int, samples_per_slice: int = 64, seed: int = 17) -> list[list]:
-    """Sort values splitting the members into ``slices`` slices of about
-    equal size, from a sample of about ``slices * samples_per_slice`` rows."""
-    fraction = min(1.0, slices * samples_per_slice / max(total, 1))
-    sample = members.select(*order_by).sample(False, fraction, seed).collect()
-    keys = sorted((tuple(r) for r in sample), key=lambda t: tuple(
-        (v is not None, v.encode("utf-8") if isinstance(v, str) else v) for v in t))
-    if not keys:
-        return []
-    step = len(keys) / slices
-    picked = [keys[int(i * step)] for i in range(1, slices)]
-    return [list(k) for i, k in enumerate(picked) if i == 0 or k != picked[i - 1]]
-
 
 def dense_keys(members: DataFrame, order_by: list[str], key: str, start: int = 0,
-               num_slices: int | None = None,
-               single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+               num_ranges: int | None = None) -> DataFrame:
     """Add ``key`` = ``start`` + rank of each row in ascending ``order_by``.
 
     ``members`` must hold each member once (distinct on ``order_by``).
+    ``num_ranges`` defaults to the session's shuffle partitions.
     """
-    total = members.count()
-    order = [F.col(c).asc() for c in order_by]
-    if total <= single_task_rows:
-        w = Window.orderBy(*order)
-        return members.withColumn(key, (F.lit(start) + F.row_number().over(w) - 1).cast("bigint"))
-    slices = num_slices or max(2, shuffle_partitions(members.sparkSession))
-    bounds = slice_boundaries(members, order_by, slices, total)
-    row = _row(order_by)
-    below = [F.when(_literal(b, order_by, members.schema) < row, 1).otherwise(0) for b in bounds]
-    tagged = members.withColumn(_SLICE, reduce(lambda a, b: a + b, below, F.lit(0)))
-    sizes = tagged.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_SLICE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-    within = Window.partitionBy(_SLICE).orderBy(*order)
-    # ``offsets`` holds one row per slice, so broadcasting it is safe.
-    return (tagged.join(F.broadcast(offsets), _SLICE)
+    spark = members.sparkSession
+    path = work_dir(spark, "dense_keys", fresh=True)
+    (members.repartitionByRange(num_ranges or shuffle_partitions(spark), *order_by)
+     .withColumn(_RANGE, F.spark_partition_id()).write.parquet(path))
+    placed = spark.read.parquet(path)
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_n")).select(
+        _RANGE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
+    within = Window.partitionBy(_RANGE).orderBy(*[F.col(c).asc() for c in order_by])
+    # ``offsets`` holds one row per range, so broadcasting it is safe.
+    return (placed.join(F.broadcast(offsets), _RANGE)
             .withColumn(key, (F.lit(start) + F.col(_OFFSET) + F.row_number().over(within) - 1)
                         .cast("bigint"))
-            .drop(_SLICE, _OFFSET))
+            .drop(_RANGE, _OFFSET))
 
 
 def small_dense_keys(labels: DataFrame, label: str, key: str,

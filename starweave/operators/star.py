@@ -25,7 +25,6 @@ from starweave.session import run_concurrently
 
 # Largest video dimension joined by broadcast; beyond it the fact join
 # shuffles both sides and adaptive execution splits skewed titles.
-VIDEO_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass
@@ -86,23 +85,15 @@ def dim_site(rows: DataFrame) -> DataFrame:
     return small_dense_keys(labels, "site", "site_skey")
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it has at most
-    ``max_rows`` rows; otherwise leave the join strategy to Spark."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def attach_keys(rows: DataFrame, dim: DataFrame, label: str, key: str,
-                broadcast_rows: int = VIDEO_BROADCAST_ROWS) -> DataFrame:
+def attach_keys(rows: DataFrame, dim: DataFrame, label: str, key: str) -> DataFrame:
     """Left-join rows to a dimension on its label, adding the member key;
     the row count is kept (a null or unknown label gets a null key)."""
-    return rows.join(maybe_broadcast(dim.select(label, key), broadcast_rows), label, "left")
+    return rows.join(dim.select(label, key), label, "left")
 
 
-def attach_video_keys(rows: DataFrame, dimvideo: DataFrame,
-                      broadcast_rows: int = VIDEO_BROADCAST_ROWS) -> DataFrame:
+def attach_video_keys(rows: DataFrame, dimvideo: DataFrame) -> DataFrame:
     """Left-join rows to the video dimension on the title."""
-    return attach_keys(rows, dimvideo, "video_title", "video_skey", broadcast_rows)
+    return attach_keys(rows, dimvideo, "video_title", "video_skey")
 
 
 def fact_table(rows: DataFrame, dimvideo: DataFrame, dimplatform: DataFrame,
@@ -194,7 +185,7 @@ def read_star(spark, star_dir: str) -> Star:
 
 
 def star_join(fact: DataFrame, dimvideo: DataFrame, dimplatform: DataFrame,
-              dimsite: DataFrame, broadcast_rows: int = VIDEO_BROADCAST_ROWS) -> DataFrame:
+              dimsite: DataFrame) -> DataFrame:
     """Follow the fact keys back to their labels; unmatched or null keys give
     null labels and keep the row.
 
@@ -204,9 +195,9 @@ def star_join(fact: DataFrame, dimvideo: DataFrame, dimplatform: DataFrame,
     def one_per_key(dim, key, label):
         return dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(label).alias(label))
 
-    video = maybe_broadcast(one_per_key(dimvideo, "video_skey", "video_title"), broadcast_rows)
-    platform = maybe_broadcast(one_per_key(dimplatform, "platform_skey", "platform_type"), broadcast_rows)
-    site = maybe_broadcast(one_per_key(dimsite, "site_skey", "site"), broadcast_rows)
+    video = one_per_key(dimvideo, "video_skey", "video_title")
+    platform = one_per_key(dimplatform, "platform_skey", "platform_type")
+    site = one_per_key(dimsite, "site_skey", "site")
     return (fact.join(platform, "platform_skey", "left")
             .join(site, "site_skey", "left")
             .join(video, "video_skey", "left")

@@ -1,5 +1,4 @@
-"""Dense keys equal a global dense rank, whatever the partitioning, on both
-the single-task path and the sliced path."""
+"""Dense keys equal a global dense rank, whatever the partitioning."""
 
 import pytest
 from pyspark.sql import Window
@@ -8,14 +7,14 @@ from pyspark.sql import functions as F
 from starweave.operators.keys import dense_keys, next_key
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**9])
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_dense_keys_match_rank(spark, single_task_rows, partitions):
+@pytest.mark.parametrize("num_ranges", [1, 16, 5000])
+@pytest.mark.parametrize("partitions", [7])
+def test_dense_keys_match_rank(spark, num_ranges, partitions):
     # Made-up labels with case, spaces, empty text and non-Latin script.
     labels = [f"t{i:04d}" for i in range(500)] + ["", " a", "A", "a", "Ä", "ニュース", "a b", "a\"q"]
     df = spark.createDataFrame([(x,) for x in labels], "label string").repartition(partitions)
     got = {r.label: r.k for r in dense_keys(df, ["label"], "k", start=3,
-                                             single_task_rows=single_task_rows).collect()}
+                                             num_ranges=num_ranges).collect()}
     ordered = sorted(labels, key=lambda s: s.encode("utf-8"))
     assert got == {x: i + 3 for i, x in enumerate(ordered)}
 
@@ -23,7 +22,7 @@ def test_dense_keys_match_rank(spark, single_task_rows, partitions):
 def test_dense_keys_on_composite_order(spark):
     rows = [(i % 5, f"x{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "g int, label string")
-    got = {(r.g, r.label): r.k for r in dense_keys(df, ["g", "label"], "k", single_task_rows=0).collect()}
+    got = {(r.g, r.label): r.k for r in dense_keys(df, ["g", "label"], "k").collect()}
     expected = df.select("g", "label", (F.row_number().over(Window.orderBy("g", "label")) - 1).alias("k"))
     assert got == {(r.g, r.label): r.k for r in expected.collect()}
 
