@@ -148,3 +148,34 @@ def minute_coverage(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
             .groupBy("hour", "site").agg(F.count_distinct("datetime_skey").alias("active_minutes"))
             .select("hour", "site", "active_minutes",
                     (F.lit(60) - F.col("active_minutes")).alias("missing_minutes")))
+
+
+def title_variants(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
+    """Titles of kept rows that equal another one but for letter case and
+    spaces at the ends, with their rows. The titles stay distinct members."""
+    titles = (kept_rows(raw, code).where(F.col("video_title").isNotNull())
+              .groupBy("video_title").agg(F.count(F.lit(1)).alias("rows"))
+              .withColumn("folded_title", F.lower(F.trim("video_title"))))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("folded_title"))
+    return (titles.withColumn("_variants", variants).where(F.col("_variants") > 1)
+            .select("folded_title", "video_title", "rows"))
+
+
+def video_lifecycle(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
+    """Each title's first and last minute, active days and events by platform.
+
+    Rows are counted per title and day first, so distinct days need no
+    second pass over the log.
+    """
+    platform = F.col("platform_type")
+    per_day = (kept_rows(raw, code).where(F.col("video_title").isNotNull())
+               .groupBy("video_title", utc_day("datetime_skey").alias("day"))
+               .agg(F.count(F.lit(1)).alias("events"), F.min("datetime_skey").alias("first"),
+                    F.max("datetime_skey").alias("last"), F.count_if(platform == "Desktop").alias("desktop"),
+                    F.count_if(platform == "Platform").alias("mobile"),
+                    F.count_if(platform.isNull()).alias("other")))
+    return per_day.groupBy("video_title").agg(
+        F.sum("events").alias("event_count"), F.min("first").alias("first_minute"),
+        F.max("last").alias("last_minute"), F.count("day").alias("active_days"),
+        F.sum("desktop").alias("desktop_events"), F.sum("mobile").alias("mobile_events"),
+        F.sum("other").alias("other_events"))

@@ -218,3 +218,20 @@ def integrity_problems(dim: DataFrame) -> DataFrame:
         "bad_ranges", "flag_mismatches")
     return out.where((F.col("open_versions") != 1) | (F.col("overlaps") > 0)
                      | (F.col("bad_ranges") > 0) | (F.col("flag_mismatches") > 0))
+
+
+def backdated_rows(feed_files: DataFrame) -> DataFrame:
+    """Feed rows that landed after data of a later feed date for the same
+    product, with the latest such date (``newer_feed_date``).
+
+    The running maximum is taken over one row per product and landing time,
+    so a product with very many rows needs no large window.
+    """
+    landings = (feed_files.where(F.col(KEY).isNotNull() & F.col("landed_at").isNotNull())
+                .groupBy(KEY, "landed_at").agg(F.max("feed_date").alias("_latest")))
+    earlier = Window.partitionBy(KEY).orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    newer = (landings.withColumn("newer_feed_date", F.max("_latest").over(earlier))
+             .where(F.col("newer_feed_date").isNotNull()).drop("_latest"))
+    return (feed_files.join(newer, [KEY, "landed_at"])
+            .where(F.col("newer_feed_date") > F.col("feed_date"))
+            .select(*feed_files.columns, "newer_feed_date"))

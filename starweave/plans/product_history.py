@@ -95,3 +95,8 @@ def scd1_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "product_dim_type1")
     upserted.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def backdated_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows that landed after newer data for the same product."""
+    return scd.backdated_rows(read_table(spark, tables_dir, "product_feed_files"))

@@ -140,3 +140,13 @@ def title_channel_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minute_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes with and without kept events per UTC hour and site."""
     return reports.minute_coverage(_raw(spark, tables_dir))
+
+
+def title_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles of both raw logs that differ only in case or outer spaces."""
+    return reports.title_variants(_raw(spark, tables_dir).unionByName(read_table(spark, tables_dir, "wh_raw_log")))
+
+
+def video_lifecycle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last minute, active days and events by platform per title."""
+    return reports.video_lifecycle(_raw(spark, tables_dir))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.operators import quality
+from starweave.operators import load_history, quality
 from starweave.schemas import RAW_LENGTH_LIMITS, STAR_LENGTH_LIMITS, STAR_TABLES
 from starweave.session import read_table
 
@@ -80,17 +80,47 @@ def warehouse_key_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the warehouse star with one stable key per member and write
     it to the shared folder; return the repaired fact table.
 
-    The summary of resolved and unresolved fact keys is written next to it
-    (``key_repair_report``).
+    Every raw file numbered its members from 0, so a fact's old key is looked
+    up among the members of its own raw file. The summary of resolved and
+    unresolved fact keys is written next to the tables (``key_repair_report``).
     """
     from starweave.operators import warehouse
     from starweave.session import work_dir
 
-    out = work_dir(spark, "warehouse_key_repair")
-    repaired, report = warehouse.repair_keys(_warehouse(spark, tables_dir))
-    for t in ("dimdate", "dimvideo", "dimplatform", "dimsite"):
-        repaired[t].write.mode("overwrite").parquet(f"{out}/{t}")
-    # Facts are rewritten against the dimensions just written.
-    repaired["facttable"].write.mode("overwrite").parquet(f"{out}/facttable")
-    report.write.mode("overwrite").parquet(f"{out}/key_repair_report")
+    members = read_table(spark, tables_dir, "wh_member_loads")
+    tables = {table: members.where(F.col("dimension") == table.removeprefix("dim"))
+              .select("raw_file", F.col("skey").alias(key), F.col("label").alias(label))
+              for table, key, label in warehouse.LABELLED_DIMENSIONS}
+    tables["dimdate"] = read_table(spark, tables_dir, WAREHOUSE_PREFIX + "dimdate")
+    tables["facttable"] = read_table(spark, tables_dir, "wh_fact_loads")
+    repaired, report = warehouse.repair_keys(tables, numbered_by=("raw_file",))
+    out = work_dir(spark, "warehouse_key_repair", fresh=True)
+    for table, rows in {**repaired, "key_repair_report": report}.items():
+        rows.write.parquet(f"{out}/{table}")
     return spark.read.parquet(f"{out}/facttable")
+
+
+def repeated_load_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the first load of every staged file, for facts and members alike;
+    return the facts that stay. Both cleaned tables and the list of removed
+    loads (``removed_loads``) are written to the shared folder."""
+    from starweave.session import work_dir
+
+    out = work_dir(spark, "repeated_load_removal", fresh=True)
+    for name in ("wh_fact_loads", "wh_member_loads"):
+        kept, removed = load_history.split_repeated_loads(read_table(spark, tables_dir, name))
+        kept.write.parquet(f"{out}/{name}")
+        removed.write.parquet(f"{out}/removed_loads/table={name}")
+    return spark.read.parquet(f"{out}/wh_fact_loads")
+
+
+def warehouse_raw_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw file, kept rows missing from the loaded facts and facts too many."""
+    return load_history.reconcile_with_raw(read_table(spark, tables_dir, "wh_raw_log"),
+                                           read_table(spark, tables_dir, "wh_fact_loads"))
+
+
+def dimension_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels whose loaded keys differ from those a fresh build gives."""
+    return load_history.drifted_members(read_table(spark, tables_dir, "wh_member_loads"),
+                                        read_table(spark, tables_dir, "wh_raw_log"))
