@@ -43,15 +43,19 @@ PRIMARY_KEYS = {"dimdate": "datetime_skey", "dimplatform": "platform_skey",
 FOREIGN_KEYS = {"datetime_skey": "dimdate", "platform_skey": "dimplatform",
                 "site_skey": "dimsite", "video_skey": "dimvideo"}
 
+# One row per load of a staged file. Tables are named in upper case and files by
+# their path below the stage. ``batch_id`` is null for loads taken over from
+# an earlier ledger; ``long_values`` counts values over their declared length.
 LEDGER_SCHEMA = StructType([
+    StructField("load_id", LongType(), False),
     StructField("table_name", StringType(), False),
     StructField("file_path", StringType(), False),
-    StructField("file_size", LongType(), True),
-    StructField("batch_id", LongType(), False),
     StructField("status", StringType(), False),
     StructField("rows_parsed", LongType(), False),
     StructField("rows_loaded", LongType(), False),
     StructField("first_error", StringType(), True),
     StructField("loaded_at", TimestampType(), False),
+    StructField("long_values", LongType(), True),
+    StructField("file_size", LongType(), True),
+    StructField("batch_id", LongType(), True),
 ])
-
