@@ -99,4 +99,4 @@ def scd1_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backdated_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows that landed after newer data for the same product."""
-    return scd.backdated_rows(read_table(spark, tables_dir, "product_feed_files"))
+    return scd.backdated_rows(read_table(spark, tables_dir, "product_feed_files").drop("received_at"))

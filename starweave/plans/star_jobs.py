@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave.operators import star
 from starweave.session import read_table, work_dir
+from starweave.sources import csv_files
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +48,17 @@ def star_join_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     built = star.write_star(read_table(spark, tables_dir, "video_log"),
                             work_dir(spark, "star_join_labels"))
     return star.star_join(built.facttable, built.dimvideo, built.dimplatform, built.dimsite)
+
+
+def load_mixed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Load raw CSV files with differing headers into one star.
+
+    Writes the star tables and the list of files set aside (``set_aside``) to
+    the shared folder; returns the kept rows with their labels and file.
+    """
+    out = work_dir(spark, "mixed_files", fresh=True)
+    raw, aside = csv_files.read_mixed_csv(spark, landing)
+    star.write_star(raw, out)
+    aside.write.parquet(f"{out}/set_aside")
+    return star.kept_rows(raw).select("file_name", "datetime_skey", "platform_type", "site", "video_title",
+                                      "events")
