@@ -164,8 +164,3 @@ def event_codes(events: Column | str) -> Column:
 def octet_over(text: Column | str, limit: int) -> Column:
     """True when the UTF-8 text is longer than ``limit`` bytes."""
     return F.octet_length(_col(text)) > F.lit(limit)
-
-
-def chars_over(text: Column | str, limit: int) -> Column:
-    """True when the text is longer than ``limit`` characters."""
-    return F.length(_col(text)) > F.lit(limit)

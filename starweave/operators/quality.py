@@ -56,20 +56,8 @@ def _length(value: Column, unit: str) -> Column:
     return F.octet_length(value) if unit == "bytes" else F.length(value)
 
 
-def over_limit(df: DataFrame, table: str, column: str, limit: int, unit: str) -> DataFrame:
-    """Distinct values of ``column`` longer than ``limit`` (characters or
-    UTF-8 bytes), with the rows holding each."""
-    length = _length(F.col(column), unit)
-    return (df.where(length > F.lit(limit))
-            .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    "value", _length(F.col("value"), unit).cast("int").alias("length"),
-                    F.lit(limit).alias("limit_value"), F.lit(unit).alias("unit"), "rows"))
-
-
 def over_limits(df: DataFrame, table: str, limits: dict[str, tuple[int, str]]) -> DataFrame:
-    """``over_limit`` for several columns of one table in a single pass:
+    """Values over their declared limit in several columns, in a single pass:
     each row contributes only its over-limit values, which are then counted
     per distinct value."""
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
@@ -96,22 +84,6 @@ def primary_key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
                     F.col("rows").cast("bigint"), F.col("distinct_rows").cast("bigint")))
 
 
-def foreign_key_violations(fact: DataFrame, column: str, dim: DataFrame,
-                           dim_column: str | None = None) -> DataFrame:
-    """Non-null fact keys that no dimension row holds, with their fact rows.
-
-    Facts are counted per key before the anti-join, so the join sees each
-    key once however skewed the facts are.
-    """
-    dim_column = dim_column or column
-    counted = (fact.where(F.col(column).isNotNull()).groupBy(column)
-               .agg(F.count(F.lit(1)).alias("fact_rows")))
-    members = dim.where(F.col(dim_column).isNotNull()).select(F.col(dim_column).alias(column)).distinct()
-    missing = counted.join(members, column, "left_anti")
-    return missing.select(F.lit(column).alias("fk_column"), key_text(missing, column).alias("key_text"),
-                          "fact_rows")
-
-
 def _match_text(df: DataFrame, column: str) -> Column:
     """Key values as exact text for matching (full timestamp precision)."""
     dtype = df.schema[column].dataType
@@ -138,10 +110,6 @@ def star_foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
             .groupBy("fk_column", "key_text").agg(F.sum("fact_rows").cast("bigint").alias("fact_rows")))
 
 
-def star_primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all([primary_key_violations(tables[t], t, k) for t, k in PRIMARY_KEYS.items()])
-
-
 def constraint_summary(tables: dict[str, DataFrame], length_limits: dict,
                        prefix: str = "") -> DataFrame:
     """One row per declared constraint with its number of violating rows,

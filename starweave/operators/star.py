@@ -23,9 +23,6 @@ from starweave.functions.columns import (
 from starweave.operators.keys import dense_keys, small_dense_keys
 from starweave.session import run_concurrently
 
-# Largest video dimension joined by broadcast; beyond it the fact join
-# shuffles both sides and adaptive execution splits skewed titles.
-
 
 @dataclass
 class Star:
