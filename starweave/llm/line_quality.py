@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from starweave.llm.linking import saved
 from starweave.session import read_table
 
-#: Characters of a word: anything but blank, tab, line breaks, vertical tab and form feed.
-WORD = r"[^\x20\x09-\x0D]+"
+#: What parts words: blank, tab, line breaks, vertical tab and form feed.
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: A line is boilerplate if at least so many documents of its host have it...
 MIN_DOCUMENTS = 10
 #: ...and they are at least this share of the host's documents.
@@ -26,22 +26,23 @@ MAX_REMOVED = 0.7
 MIN_WORDS = 20
 
 
-def normal_line(line: Column) -> Column:
-    """A line's form for comparison: lower case, digits alike, single blanks."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\s+", " "), "[0-9]+", "0"))
-
-
 def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+def normal_lines(text: Column) -> Column:
+    """The text's lines in a form for comparison: lower case, digits alike,
+    single blanks. Lines without a word are empty.
+
+    The whole text is rewritten before it is split, and single blanks match
+    nothing, which is much faster than line by line.
+    """
+    blanks = F.regexp_replace(F.lower(text), r"[\x20\t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    return F.transform(lines_of(F.regexp_replace(blanks, "[0-9]+", "0")), F.trim)
 
 
-def line_hashes(text: Column) -> Column:
-    """Hashes of a text's lines; null for lines without a word."""
-    return F.transform(lines_of(text), lambda line: F.when(line.rlike(WORD), F.xxhash64(normal_line(line))))
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
 
 
 def boilerplate_lines(documents: DataFrame, host: str, min_documents: int = MIN_DOCUMENTS,
@@ -53,18 +54,19 @@ def boilerplate_lines(documents: DataFrame, host: str, min_documents: int = MIN_
     of one document count once and do not turn its own text into boilerplate.
     A host has at most (lines per document / ``min_share``) such lines.
     """
-    longest = F.xxhash64(normal_line(F.array_max(F.transform(
-        lines_of(F.col("text")), lambda line: F.struct(F.length(line).alias("n"), line.alias("line"))))["line"]))
-    lines = saved(documents.select(F.col(host).alias("host"), longest.alias("document"),
-                                   F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
-                  .where("line is not null").distinct(), "line-hashes")
+    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line).alias("n"), line.alias("line"))))
+    hashes = F.transform(F.filter("lines", lambda line: line != ""), lambda line: F.xxhash64(line))
+    lines = saved(documents.select(F.col(host).alias("host"), normal_lines(F.col("text")).alias("lines"))
+                  .select("host", F.xxhash64(longest["line"]).alias("document"),
+                          F.explode(F.array_distinct(hashes)).alias("line")).distinct(), "line-hashes")
     counts = lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
     totals = (lines.select(F.col("host").alias("owner"), "document").distinct()
               .groupBy("owner").agg(F.count("*").alias("all_documents")))
-    return (counts.where(F.col("documents") >= min_documents)
-            .join(totals, F.col("host").eqNullSafe(F.col("owner")))
-            .where(F.col("documents") >= min_share * F.col("all_documents"))
-            .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
+    # Saved, so that Spark knows its size and need not shuffle the texts if it is small.
+    return saved(counts.where(F.col("documents") >= min_documents)
+                 .join(totals, F.col("host").eqNullSafe(F.col("owner")))
+                 .where(F.col("documents") >= min_share * F.col("all_documents"))
+                 .groupBy("host").agg(F.collect_list("line").alias("boilerplate")), "boilerplate")
 
 
 def _with_base_measures(rows: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def _with_base_measures(rows: DataFrame) -> DataFrame:
     computes each once per row; windows are sorted only where some repeat.
     """
     width = 8
-    text, word = F.coalesce("row.text", F.lit("")), F.lit(WORD)
+    text = F.coalesce("row.text", F.lit(""))
     covered = F.aggregate(
         "repeats", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda seen, start: F.struct(
@@ -94,7 +96,8 @@ def _with_base_measures(rows: DataFrame) -> DataFrame:
         .withColumn("sorted", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(
             F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
         .withColumn("repeats", F.sort_array(F.transform(F.filter("sorted", repeats), lambda w: w["at"])))
-        .withColumn("lines", F.filter(lines_of(F.col("row.text")), lambda line: line.rlike(WORD)))
+        .withColumn("lines", F.filter(
+            lines_of(F.col("row.text")), lambda line: F.ltrim(line, F.lit(" \t\x0b\f\r")) != ""))
         .withColumn("base", F.struct(
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -120,15 +123,13 @@ def judge_documents(documents: DataFrame, host: str = "source", min_documents: i
     hosts = boilerplate_lines(documents, host, min_documents, min_share)
     joined = (documents.select(F.struct(*columns).alias("row"))
               .join(hosts, F.col(f"row.{host}").eqNullSafe(F.col("host")), "left"))
-    hashed = F.transform(lines_of(F.col("row.text")), lambda line: F.struct(
-        line.alias("line"),
-        F.coalesce(F.array_contains("boilerplate", F.xxhash64(normal_line(line))) & line.rlike(WORD),
-                   F.lit(False)).alias("boilerplate")))
+    marked = F.zip_with(lines_of(F.col("row.text")), normal_lines(F.col("row.text")), lambda line, normal: F.struct(
+        line.alias("line"), F.array_contains("boilerplate", F.xxhash64(normal)).alias("boilerplate")))
     pick = lambda removed: F.array_join(F.transform(
         F.filter("marked", lambda m: m["boilerplate"] == removed), lambda m: m["line"]), "\n")
     judged = (
         _with_base_measures(joined)
-        .withColumn("marked", F.when(F.col("boilerplate").isNotNull(), hashed))
+        .withColumn("marked", F.when(F.col("boilerplate").isNotNull(), marked))
         .withColumn("removed", F.coalesce(pick(True), F.lit("")))
         .withColumn("left", F.when(F.col("removed") == "", F.col("row.text")).otherwise(pick(False)))
         .withColumn("failed", (F.col("base.n_words") < 20)
