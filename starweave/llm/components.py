@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.session import shared_dir
+from starweave.session import work_dir
+
+
+def saved(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once to the shared folder and read back."""
+    path = work_dir(frame.sparkSession, name, fresh=True)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,11 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a, b``. Large-star and small-star steps alternate:
     each points nodes at the smallest neighbour they know, until nothing
     changes, which takes a number of rounds logarithmic in the graph's size.
-    Every round is checkpointed in the shared folder.
+    Every round is saved in the shared folder, which tells Spark how small it is.
     """
-    shared_dir(links.sparkSession)
-    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-             .distinct().checkpoint())
+    edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+                  .distinct(), "edges")
     before = None
     while True:
         both = edges.union(edges.select("low", "high"))
@@ -31,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(lowest, large["high"] == lowest["centre"]).select(
             F.explode(F.array(F.struct(F.col("high"), F.col("least").alias("low")),
                               F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("e"))
-        edges = small.select("e.*").where("high <> low").distinct().checkpoint()
+        edges = saved(small.select("e.*").where("high <> low").distinct(), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

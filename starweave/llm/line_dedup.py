@@ -52,14 +52,14 @@ def line_keys(line: str, max_edits: int) -> set[int]:
     or behind it there is less room for edits than ``max_edits``.
     """
     n, keys = len(line), set()
+    data = line.encode("utf-32-le", "replace")  # four bytes a character
     for length in range(max(n - max_edits, 0), n + 1):
         shift = n - length
         for i, (start, end) in enumerate(segments(length, max_edits + 1)):
             low = max(0, start - i, start + shift - (max_edits - i))
             high = min(n - (end - start), start + i, start + shift + (max_edits - i))
             for at in range(low, high + 1):
-                keys.add(xxhash.xxh3_64_intdigest(line[at:at + end - start].encode("utf-8", "replace"),
-                                                  seed=length * 8 + i) >> 1)
+                keys.add(xxhash.xxh3_64_intdigest(data[4 * at:4 * (at + end - start)], seed=length * 8 + i) >> 1)
     return keys
 
 

@@ -16,15 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.llm.components import connected_components
-from starweave.session import work_dir
-
-
-def saved(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written once to the shared folder and read back."""
-    path = work_dir(frame.sparkSession, name, fresh=True)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+from starweave.llm.components import connected_components, saved
 
 
 def rows_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
