@@ -139,15 +139,19 @@ def title_channel_spread(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
 
 
 def minute_coverage(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
-    """Per UTC hour and site with kept events: minutes with events and
-    minutes without, to spot missing or late raw files."""
+    """Per UTC hour and site with kept events: minutes with events, minutes
+    without, and how many hours without any event came before it (null for the
+    site's first hour), to spot missing or late raw files."""
     rows = kept_rows(raw, code).where(F.col("datetime_skey").isNotNull())
     m = F.col("datetime_skey")
     hour = F.make_timestamp_ntz(F.year(m), F.month(m), F.dayofmonth(m), F.hour(m), F.lit(0), F.lit(0))
+    before = F.lag("hour").over(Window.partitionBy("site").orderBy("hour"))
+    hours_since = 24 * F.datediff("hour", before) + F.hour("hour") - F.hour(before)
     return (rows.select(hour.alias("hour"), "site", "datetime_skey")
             .groupBy("hour", "site").agg(F.count_distinct("datetime_skey").alias("active_minutes"))
             .select("hour", "site", "active_minutes",
-                    (F.lit(60) - F.col("active_minutes")).alias("missing_minutes")))
+                    (F.lit(60) - F.col("active_minutes")).alias("missing_minutes"),
+                    (hours_since - 1).cast("long").alias("empty_hours_before")))
 
 
 def title_variants(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:

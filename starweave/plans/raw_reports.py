@@ -138,7 +138,8 @@ def title_channel_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minute_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minutes with and without kept events per UTC hour and site."""
+    """Minutes with and without kept events per UTC hour and site, and the
+    empty hours before each."""
     return reports.minute_coverage(_raw(spark, tables_dir))
 
 
