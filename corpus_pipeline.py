@@ -21,6 +21,11 @@ def _with_text(documents: DataFrame, changed: DataFrame, text: str) -> DataFrame
     return changed.select(*[new.get(c, F.col(c)).alias(c) for c in documents.columns])
 
 
+def _without_repeats(docs: DataFrame, keep_copies: bool = False) -> DataFrame:
+    changed = line_dedup.drop_repeated_lines(docs, keep_copies=keep_copies)
+    return _with_text(docs, changed, "text").where("trim(text) <> ''")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and boilerplate lines of the rest."""
     # Saved first: a filter on the verdict would be pushed below the measures and repeat them.
@@ -29,16 +34,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has; documents left without text go."""
-    return _with_text(docs, line_dedup.drop_repeated_lines(docs), "text").where("trim(text) <> ''")
+    """Drop lines that an earlier document has; documents left without text go.
+    Copies keep theirs until they are compared as a whole."""
+    return _without_repeats(docs, keep_copies=True)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies:
-    five-word n-grams with a Jaccard similarity of 0.8 or more."""
+    five-word n-grams with a Jaccard similarity of 0.8 or more. Then drop the
+    lines that those kept still repeat."""
     groups = ngram_join.similar_documents(docs, width=5, percent=80)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return _without_repeats(saved(kept, "without-copies"))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

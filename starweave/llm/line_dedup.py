@@ -155,7 +155,7 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS,
-                        min_chars: int = MIN_CHARS) -> DataFrame:
+                        min_chars: int = MIN_CHARS, keep_copies: bool = False) -> DataFrame:
     """``documents`` without lines that occurred before, with a column
     ``repeated_lines`` (replacing one of that name).
 
@@ -164,9 +164,10 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS,
     ``repeated_lines`` lists ``number`` (from 0) and ``first_doc_id`` of the
     lines taken out. Lines under ``min_chars`` characters stay.
 
-    A document most of whose text first appeared in one other document is a
-    copy of it, which is for document deduplication to settle. It loses only
-    what the other lost, so copies stay as similar as they were.
+    With ``keep_copies``, a document most of whose text first appeared in one
+    other document loses only what that one lost. Copies then stay as similar
+    as they were, for a comparison of whole documents to find them; the lines
+    of those it leaves need another run.
 
     Null texts stay null. Repeated rows count as one document, and so do equal
     texts without id. Other columns are kept.
@@ -189,13 +190,16 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS,
     in_document = Window.partitionBy("document", "class").orderBy("number")
     repeated = repeated.withColumn("again", F.row_number().over(in_document) > 1)
 
-    chars = lines.groupBy("document").agg(F.sum("chars").alias("all_chars"))
-    copies = (repeated.where("first <> document").groupBy("document", "first").agg(F.sum("chars").alias("chars"))
-              .groupBy("document").agg(F.max_by("first", F.struct("chars", "first")).alias("original"),
-                                       F.max("chars").alias("chars"))
-              .join(chars, "document").where("2 * chars > all_chars").select("document", "original"))
-    removed = (repeated.join(copies, "document", "left")
-               .where(F.col("again") | (F.col("first") < F.coalesce("original", "document")))
+    before = F.col("document")
+    if keep_copies:
+        chars = lines.groupBy("document").agg(F.sum("chars").alias("all_chars"))
+        copies = (repeated.where("first <> document").groupBy("document", "first").agg(F.sum("chars").alias("chars"))
+                  .groupBy("document").agg(F.max_by("first", F.struct("chars", "first")).alias("original"),
+                                           F.max("chars").alias("chars"))
+                  .join(chars, "document").where("2 * chars > all_chars").select("document", "original"))
+        repeated = repeated.join(copies, "document", "left")
+        before = F.coalesce("original", "document")
+    removed = (repeated.where(F.col("again") | (F.col("first") < before))
                .groupBy("document").agg(F.sort_array(F.collect_list(F.struct(
                    "number", F.col("first.doc_id").alias("first_doc_id")))).alias("repeated")))
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("numbers", i))

@@ -140,6 +140,16 @@ def test_repeated_lines_leave_their_first_document(spark):
     assert rows == {1: texts[1], 2: _text(2), 3: texts[3]}
 
 
+def test_lines_repeated_in_copies_go(spark):
+    body = [_text(i, 12) for i in range(5)]
+    texts = {1: body[0], 2: "\n".join(body[1:4]), 3: "\n".join([*body[1:], body[0]])}
+    docs = spark.createDataFrame(_rows(texts), COLUMNS)
+    rows = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert rows == {**texts, 3: body[4]}
+    rows = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, keep_copies=True).collect()}
+    assert rows == {**texts, 3: "\n".join(body[1:])}
+
+
 def test_ngram_join_equals_brute_force(spark):
     rng, texts = random.Random(4), {}
     for i in range(120):
