@@ -4,8 +4,9 @@ Lines within a few edits of each other are found by segments: a line cut into
 one segment more than the edits allowed keeps at least one segment unchanged.
 Each line's segments are looked up among the substrings of lines of similar
 length, at the few places where an unchanged segment can lie, and a banded
-bit-parallel edit distance settles every candidate. Of each class of equal or
-linked lines the first in the corpus stays.
+bit-parallel edit distance settles every candidate. Short lines are compared
+by their hash alone. Of each class of equal or linked lines the first in the
+corpus stays.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from starweave.session import read_table
 
 #: Lines within so many edits (characters inserted, deleted or replaced) are alike.
 MAX_EDITS = 2
-#: Shorter lines (headings, list items) recur by nature and always stay.
+#: Two edits turn shorter lines into other words, so only equal ones are alike.
 MIN_CHARS = 20
 #: 64-bit words of a line's bitmap.
 BITMAP_WORDS = 4
@@ -161,8 +162,9 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS,
 
     A line repeats another if both are equal or linked by lines within
     ``max_edits`` edits; the one in the document with the smallest id stays.
-    ``repeated_lines`` lists ``number`` (from 0) and ``first_doc_id`` of the
-    lines taken out. Lines under ``min_chars`` characters stay.
+    Lines under ``min_chars`` characters repeat only equal ones, and lines
+    without a letter or digit always stay. ``repeated_lines`` lists ``number``
+    (from 0) and ``first_doc_id`` of the lines taken out.
 
     With ``keep_copies``, a document most of whose text first appeared in one
     other document loses only what that one lost. Copies then stay as similar
@@ -176,9 +178,9 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS,
     rows = documents.select(F.struct(*columns).alias("row"), F.xxhash64("text").alias("text_hash"))
     exploded = (rows.select(F.col("row.doc_id").alias("doc_id"), "text_hash",
                             F.posexplode(F.split("row.text", "\n")).alias("number", "line"))
-                .where(F.length("line") >= min_chars)
+                .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
                 .withColumn("item", F.xxhash64("line")))
-    links = similar_lines(exploded, max_edits)
+    links = similar_lines(exploded.where(F.length("line") >= min_chars), max_edits)
     roots = connected_components(links)
     lines = saved(exploded.select("doc_id", "text_hash", "number", F.length("line").alias("chars"), "item")
                   .join(roots, F.col("item") == F.col("node"), "left")

@@ -150,6 +150,13 @@ def test_lines_repeated_in_copies_go(spark):
     assert rows == {**texts, 3: "\n".join(body[1:])}
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    texts = {1: f"{_text(1)}\nhome\n--", 2: f"{_text(2)}\nhome\nhose\n--"}
+    rows = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(_rows(texts), COLUMNS)).collect()}
+    assert rows == {1: texts[1], 2: f"{_text(2)}\nhose\n--"}
+
+
 def test_ngram_join_equals_brute_force(spark):
     rng, texts = random.Random(4), {}
     for i in range(120):
