@@ -4,13 +4,13 @@ A spaced seed hashes a window of words but ignores fixed positions in it, so a
 window still matches when a word at an ignored position was replaced. Several
 masks ignore different positions. Where a document's hash equals one of a
 benchmark item, the two texts are laid over each other at that place and the
-stretch that agrees, but for single replaced words, is measured.
+longest stretch that agrees, but for single replaced words, is measured.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from starweave.llm.words import hash_words, shingles
 from starweave.session import read_table
 
-#: Words of a window that count (1) and that are ignored (0).
-MASKS = ("1110111011", "1101101111", "1011110110")
+#: Words of a window that count (1) and that are ignored (0). The first two
+#: together meet every leak of the least length and share; the others are for
+#: items shorter than that, of several words and of one.
+MASKS = ("110111", "11111", "11", "1")
 #: A leak is at least so many words long (an item shorter than that, all of it)...
 LEAST_WORDS = 13
-#: ...of which this share agrees.
-LEAST_AGREEING = 0.8
+#: ...of which so many percent agree.
+LEAST_AGREEING = 80
 #: Benchmark text is searched for in blocks of at most about this many characters.
 BLOCK_CHARS = 32_000_000
 
@@ -39,21 +41,27 @@ def plain_words(text: str | None) -> np.ndarray:
     return hash_words(_WORDS((text or "").lower()))
 
 
-def seed_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask the hashes of all windows."""
-    for number, mask in enumerate(MASKS):
+def masks_for(count: int) -> tuple[int, ...]:
+    """Numbers of the masks that find an item of ``count`` words."""
+    return (0, 1) if count >= LEAST_WORDS else (2,) if count > 1 else (3,)
+
+
+def seed_hashes(words: np.ndarray, masks: Iterable[int]) -> Iterator[np.ndarray]:
+    """For each of the numbered masks the hashes of all windows."""
+    for number in masks:
+        mask = MASKS[number]
         yield shingles(words, len(mask), [k for k, c in enumerate(mask) if c == "1"]) + np.uint64(number)
 
 
-def best_stretch(agree: np.ndarray) -> tuple[int, int, int]:
-    """Start, length and agreeing words of the stretch that gains most when an
-    agreeing word counts 1 and another one as much as keeps the least share."""
-    price = LEAST_AGREEING / (1 - LEAST_AGREEING)
-    sums = np.concatenate([[0.0], np.cumsum(np.where(agree, 1.0, -price))])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    start = int(np.flatnonzero(sums[:end + 1] == lowest[end])[-1])
-    return start, end - start, int(agree[start:end].sum())
+def longest_stretch(agree: np.ndarray) -> tuple[int, int, int]:
+    """Start, length and agreeing words of the longest stretch of which the
+    least share agrees: over it, the sums of gains and losses do not fall."""
+    sums = np.concatenate([[0], np.cumsum(np.where(agree, 100 - LEAST_AGREEING, -LEAST_AGREEING))])
+    highest_after = np.maximum.accumulate(sums[::-1])
+    ends = len(agree) - np.searchsorted(highest_after, sums)
+    lengths = ends - np.arange(len(sums))
+    start = int(lengths.argmax())
+    return start, int(lengths[start]), int(agree[start:ends[start]].sum())
 
 
 class BenchmarkIndex:
@@ -63,8 +71,11 @@ class BenchmarkIndex:
         self.ids = [item for item, _ in items]
         self.words = [plain_words(text) for _, text in items]
         hashes, owners, places = [], [], []
+        self.masks: set[int] = set()
         for owner, words in enumerate(self.words):
-            for found in seed_hashes(words):
+            masks = masks_for(len(words))
+            self.masks.update(masks)
+            for found in seed_hashes(words, masks):
                 hashes.append(found)
                 owners.append(np.full(len(found), owner))
                 places.append(np.arange(len(found)))
@@ -77,7 +88,7 @@ class BenchmarkIndex:
     def leaks(self, words: np.ndarray) -> list[dict]:
         """The longest leak of every item that the document's words contain."""
         tried, found = set(), {}
-        for hashes in seed_hashes(words):
+        for hashes in seed_hashes(words, self.masks):
             at = np.flatnonzero(self.present[hashes >> np.uint64(42)])
             first = np.searchsorted(self.hashes, hashes[at], "left")
             last = np.searchsorted(self.hashes, hashes[at], "right")
@@ -87,7 +98,7 @@ class BenchmarkIndex:
         for owner, shift in tried:
             item = self.words[owner]
             start, end = max(shift, 0), min(shift + len(item), len(words))
-            first, length, agreeing = best_stretch(words[start:end] == item[start - shift:end - shift])
+            first, length, agreeing = longest_stretch(words[start:end] == item[start - shift:end - shift])
             if length >= min(LEAST_WORDS, len(item)) and length > found.get(owner, (0, 0))[1]:
                 found[owner] = (start + first, length, agreeing)
         return [{"item_id": self.ids[owner], "first_word": first, "words": length, "agreeing": agreeing}
@@ -109,9 +120,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` with a column ``leaks`` (replacing one of that name).
 
     It lists ``item_id, first_word, words, agreeing`` for every benchmark item
-    found in the text, or is empty. Null and empty texts hold no leak; items
-    with fewer words than a mask are too short to prove one and match
-    nothing. The benchmark is read in blocks of bounded size, one pass over
+    found in the text, or is empty. Null and empty texts hold no leak. A short
+    item is found wherever all of it stands, so one that is a single common
+    word is found in most texts. The benchmark is read in blocks of bounded size, one pass over
     the documents for each.
     """
     spark = documents.sparkSession

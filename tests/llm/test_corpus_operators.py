@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -189,6 +190,21 @@ def test_leaks_and_passages_with_a_replaced_word(spark):
     assert {r.doc_id for r in passages.repeated_passages(docs).collect()} == {1, 3}
 
 
+def test_leaks_with_replaced_words_and_short_items_are_found(spark):
+    counted = [(len(m), int(m, 2)) for m in contamination.MASKS[:2]]
+    for length in range(13, 26):
+        for replaced in combinations(range(length), length // 5):
+            agree = (1 << length) - 1 - sum(1 << k for k in replaced)
+            assert any(agree >> at & mask == mask for width, mask in counted for at in range(length - width + 1))
+    items = {1: _text(60, 14), 2: _text(61, 24), 3: _text(62, 6), 4: _text(63, 3)}
+    replaced = {1: [10], 2: [4, 9, 14, 19], 3: [2], 4: []}
+    texts = {i: " ".join([_text(i, 30), *("new" if k in replaced[i] else w for k, w in enumerate(t.split())), _text(9, 30)])
+             for i, t in items.items()}
+    leaks = contamination.find_leaks(spark.createDataFrame(_rows(texts), COLUMNS),
+                                     spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert all(r.doc_id in {x.item_id for x in r.leaks} for r in leaks.collect())
+
+
 def test_held_out_languages_and_pipeline(spark, data_root):
     tables = f"{data_root}/sf0.001"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
