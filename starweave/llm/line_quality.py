@@ -50,15 +50,30 @@ def boilerplate_lines(documents: DataFrame, host: str, min_documents: int = MIN_
     """``host, boilerplate``: per host an array with the hashes of its lines
     above the limits.
 
-    Documents are told apart by their longest line, so copies and near copies
-    of one document count once and do not turn its own text into boilerplate.
+    Documents are told apart by their longest line that few texts of the host
+    have, so a long notice does not make its pages one document. Where nearly
+    all of a text (more than ``MAX_REMOVED``) is shared, it is a copy or near
+    copy, told apart by its longest line of all: copies count once and do not
+    turn their own text into boilerplate.
     A host has at most (lines per document / ``min_share``) such lines.
     """
-    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line).alias("n"), line.alias("line"))))
-    hashes = F.transform(F.filter("lines", lambda line: line != ""), lambda line: F.xxhash64(line))
-    lines = saved(documents.select(F.col(host).alias("host"), normal_lines(F.col("text")).alias("lines"))
-                  .select("host", F.xxhash64(longest["line"]).alias("document"),
-                          F.explode(F.array_distinct(hashes)).alias("line")).distinct(), "line-hashes")
+    hashes = F.transform(F.filter("lines", lambda line: line != ""),
+                         lambda line: F.struct(F.length(line).alias("chars"), F.xxhash64(line).alias("line")))
+    texts = saved(documents.select(F.col(host).alias("host"), normal_lines(F.col("text")).alias("lines"))
+                  .select("host", F.xxhash64("lines").alias("text"), F.array_distinct(hashes).alias("lines"))
+                  .dropDuplicates(["host", "text"]), "line-hashes")
+    each = texts.select("host", "text", F.explode("lines").alias("of_text"))
+    shared = saved(each.groupBy(F.col("host").alias("owner"), F.col("of_text.line").alias("shared"))
+                   .agg(F.count("*").alias("texts")).where(F.col("texts") >= min_documents).drop("texts"),
+                   "shared-lines")
+    own = F.max(F.when(F.col("shared").isNull(), F.col("of_text")))
+    shared_chars = F.sum(F.when(F.col("shared").isNull(), 0).otherwise(F.col("of_text.chars")))
+    document = F.when(shared_chars > MAX_REMOVED * F.sum("of_text.chars"), F.max("of_text")).otherwise(own)
+    lines = saved(each.join(shared, F.col("host").eqNullSafe(F.col("owner"))
+                            & (F.col("of_text.line") == F.col("shared")), "left")
+                  .groupBy("host", "text").agg(document["line"].alias("document"),
+                                               F.collect_list("of_text.line").alias("lines"))
+                  .select("host", "document", F.explode("lines").alias("line")).distinct(), "document-lines")
     counts = lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
     totals = (lines.select(F.col("host").alias("owner"), "document").distinct()
               .groupBy("owner").agg(F.count("*").alias("all_documents")))

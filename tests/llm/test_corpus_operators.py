@@ -205,6 +205,16 @@ def test_leaks_with_replaced_words_and_short_items_are_found(spark):
     assert all(r.doc_id in {x.item_id for x in r.leaks} for r in leaks.collect())
 
 
+def test_long_notices_are_boilerplate_but_near_copies_are_not(spark):
+    notice, menu = _text(70, 25), _text(71, 12)
+    bodies = {i: "\n".join(_text(100 * i + k, 8) for k in range(5)) for i in range(20)}
+    texts = {i: f"{notice}\n{menu}\n{body}" for i, body in bodies.items()}
+    near = {i: f"{_text(98, 40)}\n{_text(99, 40)}\n{_text(i, 6)}" for i in range(20, 60)}
+    rows = line_quality.judge_documents(spark.createDataFrame(_rows(texts | near), COLUMNS)).collect()
+    assert {r.doc_id: r.quality.text for r in rows} == bodies | near
+    assert all(r.quality.kept for r in rows)
+
+
 def test_held_out_languages_and_pipeline(spark, data_root):
     tables = f"{data_root}/sf0.001"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
