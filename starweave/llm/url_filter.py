@@ -114,8 +114,9 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str] = R
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """A small table ``host, path, blocked`` to learn from: the words above,
-    each joined with others of its kind to invented hosts. Paths are dealt
-    alike to both kinds, and ordinary hosts are the larger part, as on the web."""
+    each joined with others of its kind to invented hosts, and to paths below
+    ordinary hosts. What does not tell the kinds apart is dealt alike to both,
+    and ordinary URLs are the larger part, as on the web."""
     prefixes, paths = ("", "www.", "m.", "blog."), ("/en/1", "/de/22", "/fr/3.html", "/es/4/", "/")
     rows = []
     for words, steps, blocked in ((UNWANTED, (1, 7), 1.0), (ORDINARY, (1, 5, 11, 23), 0.0)):
@@ -123,6 +124,14 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
             for joint, end in product(("-", ""), (".example.com", ".example.net", ".example.org", ".test")):
                 host = words[i] + joint + words[(i + step) % len(words)] + end
                 rows.append((prefixes[len(rows) % 4] + host, paths[len(rows) % 5], blocked))
+    hosts = [prefix + name for prefix in prefixes for name in ("example.com", "example.net", *(
+        f"{word}.test" for word in ORDINARY[::6]))]
+    forms = ("/{}-{}/{}", "/{}/{}-{}.html", "/2024/05/{}_{}/{}/", "/en/{}/{}/{}")
+    for words, steps, blocked in ((UNWANTED, (2, 9), 1.0), (ORDINARY, (2, 7, 13), 0.0)):
+        for i, step in product(range(len(words)), steps):
+            for k, form in enumerate(forms):
+                path = form.format(*(words[(i + n * step) % len(words)] for n in range(3)))
+                rows.append((hosts[(5 * i + step + k) % len(hosts)], path, blocked))
     return spark.createDataFrame(rows, "host string, path string, blocked double")
 
 

@@ -215,6 +215,16 @@ def test_long_notices_are_boilerplate_but_near_copies_are_not(spark):
     assert all(r.quality.kept for r in rows)
 
 
+def test_unwanted_words_in_the_path_alone(spark):
+    urls = {"http://blog.example.com/online-casino/free-bonus": "block", "http://example.net/cheap-viagra-pills": "block",
+            "http://garden.example.net/poker/jackpot-tips.html": "block",
+            "http://blog.example.com/kitchen-garden/winter-bread": "allow",
+            "http://example.net/city-museum-history": "allow", "http://garden.example.net/music/concert-report.html": "allow"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_filter.filter_urls(pages, url_filter.labelled_urls(spark)).collect()
+    assert {list(urls)[r.page_id]: r.verdict for r in rows} == urls
+
+
 def test_held_out_languages_and_pipeline(spark, data_root):
     tables = f"{data_root}/sf0.001"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
