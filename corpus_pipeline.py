@@ -40,12 +40,16 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies:
+    """Keep one document of every group of near copies, the one with the
+    smallest id (one without id only if none has one):
     five-word n-grams with a Jaccard similarity of 0.8 or more. Then drop the
     lines that those kept still repeat."""
     groups = ngram_join.similar_documents(docs, width=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    first = groups.groupBy("component").agg(F.min(rank).alias("first")).select("first.*")
+    kept = (docs.join(first.toDF("last", "first_id", "text_hash"), (F.xxhash64("text") == F.col("text_hash"))
+                      & docs["doc_id"].eqNullSafe(F.col("first_id")), "left_semi")
+            .dropDuplicates(["doc_id", "text"]))
     return _without_repeats(saved(kept, "without-copies"))
 
 

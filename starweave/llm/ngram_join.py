@@ -75,14 +75,16 @@ def bitmap(found: np.ndarray) -> np.ndarray:
 
 
 def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``documents``.
+    """``doc_id, text_hash, n_shingles, component_id, component`` for every row
+    of ``documents``.
 
     Two documents are linked if the Jaccard similarity of their n-gram sets is
     at least ``percent`` / 100; ``component_id`` is the smallest id that links
     lead to. Texts that are null or have no word are linked with nothing.
     Repeated rows and copies belong together; rows without id are linked like
-    others but give no component its id (null if none has one). Other columns
-    are ignored. Sets are told apart by 64-bit hashes.
+    others but give no component its id (null if none has one). ``component``
+    is a hash that tells components apart and is never null. Other columns are
+    ignored. Sets are told apart by 64-bit hashes.
     """
     spark = documents.sparkSession
     place, fragment = ngram_order(documents, width)
@@ -170,14 +172,16 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
     labelled = items.join(roots, items["item"] == roots["node"], "left").select(
         "item", "smallest", F.coalesce("root", "item").alias("root"))
     smallest = labelled.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    components = labelled.join(smallest, "root").select("item", "component_id")
-    return (rows.select("doc_id", "item", F.col("size").alias("n_shingles")).join(components, "item", "left")
-            .select("doc_id", "n_shingles",
+    components = labelled.join(smallest, "root").select("item", "component_id", "root")
+    return (rows.select("doc_id", "text_hash", "item", F.col("size").alias("n_shingles")).join(components, "item", "left")
+            .select("doc_id", "text_hash", "n_shingles",
                     F.when(F.col("item").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id")))
+                    .alias("component_id"),
+                    F.coalesce("root", F.xxhash64("doc_id", "text_hash")).alias("component")))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies among all ``documents``: three-word n-grams with a
     Jaccard similarity of 0.9 or more."""
-    return similar_documents(read_table(spark, tables_dir, "documents"))
+    return (similar_documents(read_table(spark, tables_dir, "documents"))
+            .select("doc_id", "n_shingles", "component_id"))

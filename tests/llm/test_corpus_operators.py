@@ -225,6 +225,14 @@ def test_unwanted_words_in_the_path_alone(spark):
     assert {list(urls)[r.page_id]: r.verdict for r in rows} == urls
 
 
+def test_one_of_each_group_of_copies_stays_whatever_its_id(spark):
+    rows = [(None, _text(1)), (None, _text(2)), (None, _text(2)), (7, _text(3)), (7, _text(4)), (8, _text(4)), (None, _text(4))]
+    docs = spark.createDataFrame([(i, t, "en", "site", len(t)) for i, t in rows], COLUMNS)
+    kept = corpus_pipeline.near_copies(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(
+        [(None, _text(1)), (None, _text(2)), (7, _text(3)), (7, _text(4))])
+
+
 def test_held_out_languages_and_pipeline(spark, data_root):
     tables = f"{data_root}/sf0.001"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
