@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.session import read_table
@@ -141,11 +141,21 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     return int(found[-1]), found[:-1]
 
 
+def different_texts(rows: DataFrame, count: int) -> list[Row]:
+    """``count`` of the ``rows`` that differ, the ones whose text hashes lowest.
+
+    The hashes alone tell how far to read, so that few texts are compared.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(count).agg(F.max("hash")).first()[0]
+    return hashed.where(F.col("hash") <= last).distinct().orderBy("hash", "text").limit(count).collect()
+
+
 def fit_language_model(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageModel | None:
     """Fit to rows ``text, lang``; None if there is no labelled text.
 
-    At most ``training_texts`` rows are drawn, the ones whose text hashes
-    lowest, as many of each language as far as they go.
+    At most ``training_texts`` different texts are drawn, as many of each
+    language as far as they go.
     """
     labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("text", "lang")
     total, found = document_frequencies(labelled)
@@ -155,8 +165,7 @@ def fit_language_model(labelled: DataFrame, training_texts: int = TRAINING_TEXTS
     languages = sorted(r.lang for r in labelled.select("lang").distinct().collect())
     share = max(training_texts // len(languages), 1)
     drawn = [row for language in languages
-             for row in labelled.where(F.col("lang") == language)
-             .orderBy(F.xxhash64("text"), "text").limit(share).collect()]
+             for row in different_texts(labelled.where(F.col("lang") == language), share)]
     vectors = [tf_idf(ngram_counts(r.text), idf) for r in drawn]
     labels = np.array([languages.index(r.lang) for r in drawn])
     order = np.random.default_rng(11).permutation(len(drawn))

@@ -233,6 +233,12 @@ def test_one_of_each_group_of_copies_stays_whatever_its_id(spark):
         [(None, _text(1)), (None, _text(2)), (7, _text(3)), (7, _text(4))])
 
 
+def test_copies_take_one_place_among_training_texts(spark):
+    rows = spark.createDataFrame([(_text(i % 10), "en") for i in range(10)] + [(_text(i), "en") for i in range(5)] * 50,
+                                 "text string, lang string")
+    assert {r.text for r in language_id.different_texts(rows, 10)} == {_text(i) for i in range(10)}
+
+
 def test_held_out_languages_and_pipeline(spark, data_root):
     tables = f"{data_root}/sf0.001"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
