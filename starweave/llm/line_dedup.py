@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.components import connected_components
-from starweave.llm.linking import bits_apart, linked_items, rows_of, saved
+from starweave.llm.linking import bits_apart, in_one_pass, linked_items, rows_of, saved
 from starweave.session import read_table
 
 #: Lines within so many edits (characters inserted, deleted or replaced) are alike.
@@ -151,7 +151,7 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
         return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
                 .where(close("line_a", "line_b")))
 
-    return linked_items(lines.select("item", "line").mapInArrow(keys, "key long, item long"),
+    return linked_items(in_one_pass(lines.select("item", "line").mapInArrow(keys, "key long, item long")),
                         describe, may_match, similar)
 
 

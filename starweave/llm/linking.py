@@ -36,21 +36,36 @@ def bits_apart(a: Column, b: Column, words: int) -> Column:
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))
 
 
-def linked_items(keys: DataFrame, describe: Callable[[DataFrame], DataFrame],
+def in_one_pass(keys: DataFrame) -> DataFrame:
+    """``key, item, leader`` for the keys that several items share; the leader
+    is the smallest of them. For keys that are costly to compute: they are
+    computed and shuffled once, but all rows of a key go to one task."""
+    of_key = Window.partitionBy("key")
+    return (keys.select("key", "item", F.min("item").over(of_key).alias("leader"), F.max("item").over(of_key).alias("last"))
+            .where("leader < last").select("key", "item", "leader").distinct())
+
+
+def in_two_passes(keys: DataFrame) -> DataFrame:
+    """As ``in_one_pass``, for keys that are cheap to read again: keys of very
+    many items are reduced before the shuffle, and their join can be split."""
+    leaders = (keys.groupBy("key").agg(F.min("item").alias("leader"), F.max("item").alias("last"))
+               .where("leader < last").select("key", "leader"))
+    return keys.join(leaders, "key").select("key", "item", "leader")
+
+
+def linked_items(shared: DataFrame, describe: Callable[[DataFrame], DataFrame],
                  may_match: Callable[[Column, Column], Column],
                  similar: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Links ``a, b`` that connect all similar items (not every pair of them).
 
-    ``keys`` has rows ``key, item``, which may repeat. ``describe`` gets the
+    ``shared`` has a row ``key, item, leader`` for every item of a key that
+    several items share, from one of the functions above. ``describe`` gets the
     items that share a key (column ``item``) and returns one row for each,
     with a struct ``traits`` and whatever ``similar`` needs. ``may_match`` is a
     cheap necessary condition on two such structs. ``similar`` gets pairs
     ``a, b`` and the described items and returns the pairs that are similar.
     """
-    of_key = Window.partitionBy("key")
-    shared = saved(keys.select("key", "item", F.min("item").over(of_key).alias("leader"),
-                               F.max("item").over(of_key).alias("last"))
-                   .where("leader < last").select("key", "item", "leader").distinct(), "shared-keys")
+    shared = saved(shared, "shared-keys")
     described = saved(describe(shared.select("item").distinct()), "described")
     traits = described.select("item", "traits")
 
@@ -78,3 +93,22 @@ def linked_items(keys: DataFrame, describe: Callable[[DataFrame], DataFrame],
                 .select(F.least("one.item", "other.item").alias("a"),
                         F.greatest("one.item", "other.item").alias("b")).distinct())
     return first.union(saved(similar(crossing, described).select("a", "b"), "links"))
+
+
+def document_groups(rows: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component_id, component`` of documents
+    whose sets are linked.
+
+    ``rows`` has ``doc_id, text_hash, item, size`` for each document, the item
+    being its set (null without words), ``items`` each item's ``smallest`` id.
+    """
+    roots = connected_components(links)
+    labelled = items.join(roots, items["item"] == roots["node"], "left").select(
+        "item", "smallest", F.coalesce("root", "item").alias("root"))
+    smallest = labelled.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    components = labelled.join(smallest, "root").select("item", "component_id", "root")
+    return (rows.select("doc_id", "text_hash", "item", F.col("size").alias("n_shingles")).join(components, "item", "left")
+            .select("doc_id", "text_hash", "n_shingles",
+                    F.when(F.col("item").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+                    .alias("component_id"),
+                    F.coalesce("root", F.xxhash64("doc_id", "text_hash")).alias("component")))

@@ -17,8 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.components import connected_components
-from starweave.llm.linking import bits_apart, linked_items, rows_of, saved
+from starweave.llm.linking import bits_apart, document_groups, in_two_passes, linked_items, rows_of, saved
 from starweave.llm.words import hash_words, shingles, signed, split_words
 from starweave.session import read_table
 
@@ -166,18 +165,9 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
                 .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("common"))
                 .where(100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))))
 
-    links = linked_items(items.select(F.explode("one.firsts").alias("key"), "item"),
+    links = linked_items(in_two_passes(items.select(F.explode("one.firsts").alias("key"), "item")),
                          describe_items, may_match, similar)
-    roots = connected_components(links)
-    labelled = items.join(roots, items["item"] == roots["node"], "left").select(
-        "item", "smallest", F.coalesce("root", "item").alias("root"))
-    smallest = labelled.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    components = labelled.join(smallest, "root").select("item", "component_id", "root")
-    return (rows.select("doc_id", "text_hash", "item", F.col("size").alias("n_shingles")).join(components, "item", "left")
-            .select("doc_id", "text_hash", "n_shingles",
-                    F.when(F.col("item").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id"),
-                    F.coalesce("root", F.xxhash64("doc_id", "text_hash")).alias("component")))
+    return document_groups(rows, items, links)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
