@@ -11,12 +11,14 @@ component already or is compared itself.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.components import connected_components, saved
+from starweave.llm.words import shingle_set, signed
 
 
 def rows_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -95,6 +97,80 @@ def linked_items(shared: DataFrame, describe: Callable[[DataFrame], DataFrame],
     return first.union(saved(similar(crossing, described).select("a", "b"), "links"))
 
 
+def first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``key, item, size, alone, indexed``: each set's first shingles, rare ones first.
+
+    ``sets`` has ``item``, ``size`` and ``shingles``. Shingles are ordered by how
+    many sets have them. Of two sets whose similarity is at least ``percent`` /
+    100, one of the smaller set's ``indexed`` shingles is among the first of
+    the larger one: the others cannot make up the overlap. ``alone`` counts the
+    shingles that no other set has. They come first but link nothing.
+    """
+    shingles = sets.select("item", "size", F.explode("shingles").alias("key"))
+    shared = shingles.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    size, alone = F.col("size"), F.col("size") - F.size("common")
+    first = size - F.ceil(percent * size / 100) + 1
+    indexed = size - F.ceil(2 * percent * size / (100 + percent)) + 1
+    return (shingles.join(shared, "key").groupBy("item", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("common"))
+            .where(first > alone)
+            .select("item", "size", alone.alias("alone"), F.posexplode(F.slice("common", 1, (first - alone).cast("int"))))
+            .select("col.key", "item", "size", "alone", (F.col("alone") + F.col("pos") < indexed).alias("indexed")))
+
+
+def linked_sets(shared: DataFrame, items: DataFrame, texts: DataFrame, width: int, percent: int,
+                may_match: Callable[[Column, Column], Column],
+                similar: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Links ``a, b`` that connect all shingle sets whose Jaccard similarity is
+    at least ``percent`` / 100 (not every pair of them).
+
+    ``shared`` has ``key, item`` for keys such that similar sets share one.
+    ``items`` has for each ``item`` a struct ``traits``, on two of which
+    ``may_match`` is a necessary condition, and ``id`` and ``text_hash`` of a
+    row of ``texts`` (``doc_id, text_hash, text``). ``similar`` gets pairs ``a,
+    b`` and the sets (``item, size, shingles``) and keeps the similar pairs.
+
+    A family of texts that differ a little more than allowed would give pairs
+    with the square of its size. So the keys only tell which sets may have a
+    partner at all. Among those, shingles are ordered by exact counts, which
+    puts what a text has alone first, and sets that share a first shingle are
+    compared with the most central one of them. Only pairs that this leaves
+    in different components are compared themselves.
+    """
+    described = shared.select("key", "item").join(items.select("item", "traits"), "item")
+    one, other = described.alias("one"), described.alias("other")
+    partnered = saved(one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.item") != F.col("other.item"))
+                               & may_match(F.col("one.traits"), F.col("other.traits")), "left_semi")
+                      .select("item").distinct().join(items.select("item", "id", "text_hash"), "item"), "partnered")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(text.as_py(), width) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(map(signed, found), pa.list_(pa.int64()))],
+                names=["item", "size", "shingles"])
+
+    sets = saved(rows_of(texts, partnered, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("id"))).select("item", "text")
+                 .mapInArrow(cut, "item long, size long, shingles array<long>").dropDuplicates(["item"]), "shingle-sets")
+    keys = saved(first_shingles(sets, percent), "first-shingles")
+    near = 100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size")
+    centres = keys.groupBy("key").agg(F.min(F.struct((F.col("alone") / F.col("size")).alias("share"), "item", "size")).alias("centre"))
+    stars = (keys.join(centres, "key").where((F.col("item") != F.col("centre.item")) & near)
+             .select(F.col("centre.item").alias("a"), F.col("item").alias("b")).distinct())
+    links = saved(similar(stars, sets).select("a", "b"), "links")
+
+    roots = connected_components(links)
+    rooted = saved(keys.join(roots, keys["item"] == roots["node"], "left")
+                   .select("key", "item", "size", "indexed", F.coalesce("root", "item").alias("root"))
+                   .join(items.select("item", "traits"), "item"), "rooted-keys")
+    small, large = rooted.where("indexed").alias("small"), rooted.alias("large")
+    crossing = (small.join(large, (F.col("small.key") == F.col("large.key")) & (F.col("small.root") != F.col("large.root"))
+                           & (F.struct("small.size", "small.item") < F.struct("large.size", "large.item"))
+                           & may_match(F.col("small.traits"), F.col("large.traits")))
+                .select(F.col("small.item").alias("a"), F.col("large.item").alias("b")).distinct())
+    return links.union(saved(similar(crossing, sets).select("a", "b"), "links"))
+
+
 def document_groups(rows: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
     """``doc_id, text_hash, n_shingles, component_id, component`` of documents
     whose sets are linked.

@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.linking import document_groups, in_two_passes, linked_items, rows_of, saved
-from starweave.llm.words import hash_words, mix, shingles, signed, split_words
+from starweave.llm.linking import document_groups, in_two_passes, linked_sets, saved
+from starweave.llm.words import mix, shingle_set, signed
 from starweave.session import read_table
 
 #: Words of a shingle, and the least similarity of linked documents in percent.
@@ -38,13 +38,6 @@ _FACTORS = np.random.default_rng(1).integers(1 << 62, size=HASHES, dtype=np.uint
 _CHUNK = 2048
 
 
-def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct hashes of the text's shingles; a text with fewer than
-    ``width`` words is one shingle, a text without words has none."""
-    words = hash_words(split_words(text or ""))
-    return np.unique(shingles(words, min(width, max(len(words), 1))))
-
-
 def minima(found: np.ndarray) -> np.ndarray:
     """The smallest value of every hash function over a set."""
     least = np.full(HASHES, np.iinfo(np.uint64).max)
@@ -123,38 +116,19 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     equal = least + (1 - least) * chance
     least -= DEVIATIONS * sqrt(equal * (1 - equal) / HASHES) / (1 - chance)
 
-    def describe(wanted: DataFrame) -> DataFrame:
-        return items.join(wanted, "item").select("item", F.struct("one.size", "one.bits").alias("traits"),
-                                                  F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("text_hash"))
-
     def may_match(a: Column, b: Column) -> Column:
         return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
                 & (estimated_similarity(a["bits"], b["bits"]) >= least))
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs whose full sets are similar enough."""
-        last, known = None, None
-        for batch in batches:
-            similar = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a = a.as_py()
-                if a != last:  # pairs of one document come together
-                    last, known = a, shingle_set(a, width)
-                other = shingle_set(b.as_py(), width)
-                common = len(np.intersect1d(known, other, assume_unique=True))
-                similar.append(100 * common >= percent * (len(known) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
-    def similar(pairs: DataFrame, described: DataFrame) -> DataFrame:
-        pairs = saved(pairs, "candidates")
-        wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-                       .join(described.select("item", "id", "text_hash"), "item"), "wanted")
-        of_items = saved(rows_of(texts, wanted, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("id")))
-                         .dropDuplicates(["item"]).select("item", "text"), "wanted-texts")
-        return (pairs.join(of_items.toDF("b", "text_b"), "b").join(of_items.toDF("a", "text_a"), "a")
-                .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long"))
-
-    links = linked_items(in_two_passes(items.select(F.explode("one.bands").alias("key"), "item")), describe, may_match, similar)
+    def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("of_a", "of_b"))
+        return (pairs.join(sets.toDF("b", "size_b", "of_b"), "b").join(sets.toDF("a", "size_a", "of_a"), "a")
+                .where((100 + percent) * common >= percent * (F.col("size_a") + F.col("size_b"))))
+
+    described = items.select("item", F.struct("one.size", "one.bits").alias("traits"),
+                             F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("text_hash"))
+    links = linked_sets(in_two_passes(items.select(F.explode("one.bands").alias("key"), "item")), described, texts,
+                        width, percent, may_match, similar)
     return document_groups(rows, items, links)
 
 

@@ -1,7 +1,7 @@
 """Jaccard self-join of documents on word n-grams by vertical partitioning.
 
 All n-grams get one global order, rare ones first. A document's first n-grams
-in that order tell which others it can be similar to. The n-grams are then cut
+in that order tell which others it can be similar to. The order is then cut
 into fragments; each fragment counts the overlap of a candidate pair on its
 own, and the partial counts are summed per pair. No task ever needs two whole
 documents, and long documents are spread over fragments.
@@ -17,44 +17,46 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.linking import bits_apart, document_groups, in_two_passes, linked_items, saved
-from starweave.llm.words import hash_words, shingles, signed, split_words
+from starweave.llm.linking import bits_apart, document_groups, in_two_passes, linked_sets, saved
+from starweave.llm.words import shingle_set, signed
 from starweave.session import read_table
 
-#: The n-grams are cut into 2 to the power of this many fragments, by hash.
-FRAGMENT_BITS = 2
+#: N-grams are counted in so many hash buckets to order them by rarity.
+ORDER_BUCKETS = 1 << 18
+#: Pieces that the global order is cut into.
+FRAGMENTS = 4
 #: 64-bit words of the bitmap that bounds how much two sets differ, and of its
 #: short form, which travels with every key.
 BITMAP_WORDS, SHORT_WORDS = 32, 8
-#: Distinct sets of a task remembered, so that copies give their n-grams once.
-_REMEMBERED = 1_000_000
 
 
-def ngram_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct hashes of the text's n-grams; a text with fewer than
-    ``width`` words is one n-gram, a text without words has none."""
-    words = hash_words(split_words(text or ""))
-    return np.unique(shingles(words, min(width, max(len(words), 1))))
+def ngram_order(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place of every hash bucket in the global order and its fragment.
 
-
-def first_ngrams(sets: DataFrame, percent: int) -> DataFrame:
-    """``key, item``: each item's first n-grams in the global order.
-
-    ``sets`` has ``item``, ``size`` and all its ``ngrams``. Sets whose
-    similarity is at least ``percent`` / 100 share one of these, because the
-    others cannot make up the overlap. N-grams are ordered by how many sets
-    have them. Those of a single set come first but link nothing, so only the
-    shared ones are counted exactly and sent back to their sets.
+    Buckets are ordered by how many n-grams of all documents fall into them,
+    and fragments hold about equally many n-grams. The size of this table is
+    fixed, whatever the corpus.
     """
-    ngrams = sets.select("item", "size", F.explode("ngrams").alias("key"))
-    shared = ngrams.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    first = F.col("size") - F.ceil(percent * F.col("size") / 100) + 1
-    alone = F.col("size") - F.size("common")
-    return (ngrams.join(shared, "key").groupBy("item", "size")
-            .agg(F.sort_array(F.collect_set(F.struct("n", "key"))).alias("common"))
-            .where(first > alone)
-            .select("item", F.explode(F.slice("common", 1, (first - alone).cast("int"))).alias("one"))
-            .select("one.key", "item"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(ORDER_BUCKETS, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(totals, shingle_set(text.as_py(), width) % np.uint64(ORDER_BUCKETS), 1)
+        buckets = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(totals[buckets])],
+                                         names=["bucket", "ngrams"])
+
+    totals = np.zeros(ORDER_BUCKETS, dtype=np.int64)
+    rows = (documents.select("text").mapInArrow(count, "bucket int, ngrams long")
+            .groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow())  # ORDER_BUCKETS rows at most
+    totals[rows["bucket"].to_numpy()] = rows["ngrams"].to_numpy()
+    order = np.argsort(totals, kind="stable")
+    place = np.empty(ORDER_BUCKETS, dtype=np.uint32)
+    place[order] = np.arange(ORDER_BUCKETS, dtype=np.uint32)
+    passed = np.cumsum(totals[order])
+    fragment = np.empty(ORDER_BUCKETS, dtype=np.uint8)
+    fragment[order] = np.minimum(FRAGMENTS * (passed - totals[order]) // max(passed[-1], 1), FRAGMENTS - 1)
+    return place, fragment
 
 
 def bitmap(found: np.ndarray) -> np.ndarray:
@@ -76,67 +78,83 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
     is a hash that tells components apart and is never null. Other columns are
     ignored. Sets are told apart by 64-bit hashes.
     """
+    spark = documents.sparkSession
+    place, fragment = ngram_order(documents, width)
+    order = spark.sparkContext.broadcast((place, fragment))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        place = order.value[0]
         for batch in batches:
-            items, sizes, ngrams, maps = [], [], [], []
+            items, sizes, firsts, maps = [], [], [], []
             for text in batch.column(2):
-                found = ngram_set(text.as_py(), width)
-                item = xxhash.xxh3_64_intdigest(found.tobytes()) >> 1 if len(found) else None
-                new = item is not None and item not in seen
-                if new:
-                    if len(seen) >= _REMEMBERED:
-                        seen.clear()
-                    seen.add(item)
-                items.append(item)
+                found = shingle_set(text.as_py(), width)
+                # Similar sets share one of these: the others cannot make up the overlap.
+                n_first = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
+                ranks = place[found % np.uint64(ORDER_BUCKETS)]
+                firsts.append(signed(found[np.lexsort((found, ranks))[:n_first]]))
+                items.append(xxhash.xxh3_64_intdigest(found.tobytes()) >> 1 if len(found) else None)
                 sizes.append(len(found))
-                ngrams.append(signed(found) if new else None)
-                maps.append(bitmap(found) if new else None)
+                maps.append(bitmap(found))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(items, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(ngrams, pa.list_(pa.int64())), pa.array(maps, pa.list_(pa.int64()))],
-                names=["doc_id", "text_hash", "item", "size", "ngrams", "bitmap"])
+                 pa.array(firsts, pa.list_(pa.int64())), pa.array(maps, pa.list_(pa.int64()))],
+                names=["doc_id", "text_hash", "item", "size", "firsts", "bitmap"])
 
-    rows = saved(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-                 .mapInArrow(describe, "doc_id long, text_hash long, item long, size long, "
-                                       "ngrams array<long>, bitmap array<long>"), "ngram-sets")
-    sets = rows.where("ngrams is not null")
+    rows = saved(texts.mapInArrow(describe, "doc_id long, text_hash long, item long, size long, "
+                                            "firsts array<long>, bitmap array<long>"), "ngram-sets")
     items = saved(rows.where("item is not null").groupBy("item").agg(
-        F.max(F.struct("size", "bitmap")).alias("set"), F.min("doc_id").alias("smallest")), "ngram-items")
+        F.min(F.struct("doc_id", "text_hash", "size", "bitmap", "firsts")).alias("one"),
+        F.min("doc_id").alias("smallest")), "ngram-items")
 
     # A bitmap folded onto itself is the parity bitmap of wider buckets.
-    short = F.array(*[F.expr(" ^ ".join(f"set.bitmap[{i}]" for i in range(word, BITMAP_WORDS, SHORT_WORDS)))
+    short = F.array(*[F.expr(" ^ ".join(f"one.bitmap[{i}]" for i in range(word, BITMAP_WORDS, SHORT_WORDS)))
                       for word in range(SHORT_WORDS)])
 
-    def describe_items(wanted: DataFrame) -> DataFrame:
-        return items.join(wanted, "item").select("item", "set", F.struct("set.size", short.alias("bitmap")).alias("traits"))
+    described = items.select("item", F.struct("one.size", short.alias("bitmap")).alias("traits"),
+                             F.struct("one.size", "one.bitmap").alias("set"),
+                             F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("text_hash"))
 
     def may_match(a: Column, b: Column, words: int = SHORT_WORDS) -> Column:
         differ = bits_apart(a["bitmap"], b["bitmap"], words)
         return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
                 & ((100 + percent) * differ <= (100 - percent) * (a["size"] + b["size"])))
 
-    def similar(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The n-grams of each set by fragment."""
+        fragment = order.value[1]
+        for batch in batches:
+            items, numbers, parts = [], [], []
+            for item, found in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = found.values.to_numpy()
+                where = fragment[found.view(np.uint64) % np.uint64(ORDER_BUCKETS)]
+                for f in np.unique(where).tolist():
+                    items.append(item)
+                    numbers.append(f)
+                    parts.append(found[where == f])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(items, pa.int64()), pa.array(numbers, pa.int32()),
+                 pa.array(parts, pa.list_(pa.int64()))], names=["item", "fragment", "ngrams"])
+
+    def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         of_item = described.select("item", "set")
         pairs = saved(pairs.join(of_item.toDF("a", "set_a"), "a").join(of_item.toDF("b", "set_b"), "b")
                       .where(may_match(F.col("set_a"), F.col("set_b"), BITMAP_WORDS))
                       .select("a", "b", F.col("set_a.size").alias("size_a"), F.col("set_b.size").alias("size_b")),
                       "candidates")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-        cut = F.transform(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1)), lambda f: F.struct(
-            f.alias("fragment"),
-            F.filter("ngrams", lambda g: F.shiftrightunsigned(g, 64 - FRAGMENT_BITS) == f).alias("ngrams")))
-        parts = saved(sets.select("item", "ngrams").join(wanted, "item").dropDuplicates(["item"])
-                      .select("item", F.explode(cut).alias("part")).select("item", "part.*"), "fragments")
+        parts = saved(sets.select("item", "shingles").join(wanted, "item", "left_semi")
+                      .mapInArrow(cut, "item long, fragment int, ngrams array<long>"), "fragments")
         return (pairs
                 .join(parts.toDF("b", "fragment", "of_b"), "b")
                 .join(parts.toDF("a", "fragment", "of_a"), ["a", "fragment"])
                 .groupBy("a", "b", "size_a", "size_b")
                 .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("common"))
-                .where(100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))))
+                .where((100 + percent) * F.col("common") >= percent * (F.col("size_a") + F.col("size_b"))))
 
-    keys = saved(first_ngrams(sets, percent), "first-ngrams")
-    return document_groups(rows, items, linked_items(in_two_passes(keys), describe_items, may_match, similar))
+    links = linked_sets(in_two_passes(items.select(F.explode("one.firsts").alias("key"), "item")), described, texts,
+                        width, percent, may_match, similar)
+    return document_groups(rows, items, links)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
