@@ -2,19 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.session import work_dir
 
 
+#: Paths of the tables that the innermost ``saved_alone`` has seen saved.
+_MADE: ContextVar[list[str]] = ContextVar("made")
+
+
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written once to the shared folder and read back."""
     path = work_dir(frame.sparkSession, name, fresh=True)
+    _MADE.get([]).append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.parquet(path)
 
 
+def saved_alone(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """What ``make`` returns, saved; the tables that it saved on the way are
+    deleted then. Nothing else that ``make`` returned may depend on them."""
+    token = _MADE.set([])
+    try:
+        path = work_dir(spark, name, fresh=True)
+        make().write.parquet(path)
+    finally:
+        made = _MADE.get()
+        _MADE.reset(token)
+    _MADE.get([]).append(path)
+    for own in made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return spark.read.parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every linked node; the root is the smallest node of
     its component (roots themselves are listed only as ``root``).

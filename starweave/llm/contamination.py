@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -105,11 +106,17 @@ class BenchmarkIndex:
                 for owner, (first, length, agreeing) in sorted(found.items())]
 
 
+@lru_cache(maxsize=4)
+def benchmark_index(block: Broadcast) -> BenchmarkIndex:
+    """One index per block and worker process."""
+    return BenchmarkIndex(block.value)
+
+
 def leak_search(block: Broadcast):
     """A column function that lists the leaks of one block of benchmark items."""
     @F.pandas_udf(_LEAKS)
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = BenchmarkIndex(block.value)
+        index = benchmark_index(block)
         for batch in texts:
             yield pd.Series([index.leaks(plain_words(text)) for text in batch])
 
@@ -133,6 +140,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = documents.select(F.struct(*columns).alias("row"), F.array().cast(_LEAKS).alias("leaks"))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        if not rows:
+            continue
         search = leak_search(spark.sparkContext.broadcast([(r.item_id, r.text) for r in rows]))
         found = found.select("row", F.concat("leaks", search("row.text")).alias("leaks"))
     return found.select("row.*", "leaks")

@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starweave.llm.components import connected_components
-from starweave.llm.linking import bits_apart, in_one_pass, linked_items, rows_of, saved
+from starweave.llm.components import connected_components, saved, saved_alone
+from starweave.llm.linking import bits_apart, in_one_pass, linked_items, rows_of
 from starweave.session import read_table
 
 #: Lines within so many edits (characters inserted, deleted or replaced) are alike.
@@ -180,30 +180,33 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS,
                             F.posexplode(F.split("row.text", "\n")).alias("number", "line"))
                 .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
                 .withColumn("item", F.xxhash64("line")))
-    links = similar_lines(exploded.where(F.length("line") >= min_chars), max_edits)
-    roots = connected_components(links)
-    lines = saved(exploded.select("doc_id", "text_hash", "number", F.length("line").alias("chars"), "item")
-                  .join(roots, F.col("item") == F.col("node"), "left")
-                  .select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash").alias("document"),
-                          "number", "chars", F.coalesce("root", "item").alias("class")), "lines")
-    first = (lines.groupBy("class").agg(F.min("document").alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    repeated = lines.join(first, "class")
-    in_document = Window.partitionBy("document", "class").orderBy("number")
-    repeated = repeated.withColumn("again", F.row_number().over(in_document) > 1)
-
-    before = F.col("document")
-    if keep_copies:
-        chars = lines.groupBy("document").agg(F.sum("chars").alias("all_chars"))
-        copies = (repeated.where("first <> document").groupBy("document", "first").agg(F.sum("chars").alias("chars"))
-                  .groupBy("document").agg(F.max_by("first", F.struct("chars", "first")).alias("original"),
-                                           F.max("chars").alias("chars"))
-                  .join(chars, "document").where("2 * chars > all_chars").select("document", "original"))
-        repeated = repeated.join(copies, "document", "left")
-        before = F.coalesce("original", "document")
-    removed = (repeated.where(F.col("again") | (F.col("first") < before))
-               .groupBy("document").agg(F.sort_array(F.collect_list(F.struct(
-                   "number", F.col("first.doc_id").alias("first_doc_id")))).alias("repeated")))
+    spark = documents.sparkSession
+    roots = saved_alone(spark, "line-classes", lambda: connected_components(
+        similar_lines(exploded.where(F.length("line") >= min_chars), max_edits)))
+
+    def removed_lines() -> DataFrame:
+        in_document = Window.partitionBy("document", "class")
+        lines = saved(exploded.select("doc_id", "text_hash", "number", F.length("line").alias("chars"), "item")
+                      .join(roots, F.col("item") == F.col("node"), "left")
+                      .select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash").alias("document"),
+                              "number", "chars", F.coalesce("root", "item").alias("class"))
+                      .withColumn("again", F.col("number") > F.min("number").over(in_document)), "lines")
+        first = (lines.groupBy("class").agg(F.min("document").alias("first"), F.count("*").alias("n"))
+                 .where("n > 1").drop("n"))
+        repeated, before = lines.join(first, "class"), F.col("document")
+        if keep_copies:
+            chars = lines.groupBy("document").agg(F.sum("chars").alias("all_chars"))
+            copies = (repeated.where("first <> document").groupBy("document", "first").agg(F.sum("chars").alias("chars"))
+                      .groupBy("document").agg(F.max_by("first", F.struct("chars", "first")).alias("original"),
+                                               F.max("chars").alias("chars"))
+                      .join(chars, "document").where("2 * chars > all_chars").select("document", "original"))
+            repeated = repeated.join(copies, "document", "left")
+            before = F.coalesce("original", "document")
+        return (repeated.where(F.col("again") | (F.col("first") < before))
+                .groupBy("document").agg(F.sort_array(F.collect_set(F.struct(
+                    "number", F.col("first.doc_id").alias("first_doc_id")))).alias("repeated")))
+
+    removed = saved_alone(spark, "removed-lines", removed_lines)
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("numbers", i))
     return (rows.join(removed, F.col("row.doc_id").eqNullSafe(F.col("document.doc_id"))
                       & (rows["text_hash"] == F.col("document.text_hash")), "left")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.llm.components import connected_components, saved
+from starweave.llm.components import connected_components, saved, saved_alone
 from starweave.llm.words import shingle_set, signed
 
 
@@ -178,7 +178,7 @@ def document_groups(rows: DataFrame, items: DataFrame, links: DataFrame) -> Data
     ``rows`` has ``doc_id, text_hash, item, size`` for each document, the item
     being its set (null without words), ``items`` each item's ``smallest`` id.
     """
-    roots = connected_components(links)
+    roots = saved_alone(rows.sparkSession, "roots", lambda: connected_components(links))
     labelled = items.join(roots, items["item"] == roots["node"], "left").select(
         "item", "smallest", F.coalesce("root", "item").alias("root"))
     smallest = labelled.groupBy("root").agg(F.min("smallest").alias("component_id"))

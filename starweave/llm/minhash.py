@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.linking import document_groups, in_two_passes, linked_sets, saved
+from starweave.llm.components import saved, saved_alone
+from starweave.llm.linking import document_groups, in_two_passes, linked_sets
 from starweave.llm.words import mix, shingle_set, signed
 from starweave.session import read_table
 
@@ -127,8 +128,9 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
 
     described = items.select("item", F.struct("one.size", "one.bits").alias("traits"),
                              F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("text_hash"))
-    links = linked_sets(in_two_passes(items.select(F.explode("one.bands").alias("key"), "item")), described, texts,
-                        width, percent, may_match, similar)
+    links = saved_alone(documents.sparkSession, "links", lambda: linked_sets(
+        in_two_passes(items.select(F.explode("one.bands").alias("key"), "item")), described, texts, width, percent,
+        may_match, similar))
     return document_groups(rows, items, links)
 
 

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.linking import bits_apart, document_groups, in_two_passes, linked_sets, saved
+from starweave.llm.components import saved, saved_alone
+from starweave.llm.linking import bits_apart, document_groups, in_two_passes, linked_sets
 from starweave.llm.words import shingle_set, signed
 from starweave.session import read_table
 
@@ -152,8 +153,9 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
                 .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("common"))
                 .where((100 + percent) * F.col("common") >= percent * (F.col("size_a") + F.col("size_b"))))
 
-    links = linked_sets(in_two_passes(items.select(F.explode("one.firsts").alias("key"), "item")), described, texts,
-                        width, percent, may_match, similar)
+    links = saved_alone(documents.sparkSession, "links", lambda: linked_sets(
+        in_two_passes(items.select(F.explode("one.firsts").alias("key"), "item")), described, texts, width, percent,
+        may_match, similar))
     return document_groups(rows, items, links)
 
 

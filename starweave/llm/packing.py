@@ -23,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starweave.llm.pretokens import PATTERN, SPECIAL
 from starweave.session import read_table
@@ -55,8 +56,19 @@ class Encoder:
         self.bpe = tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=table,
                                      special_tokens={SPECIAL: len(table)})
 
+        self.plain = os.path.splitext(ranks)[0] + ".json"
+
     def encode(self, text: str | None) -> bytes:
-        return self.bpe.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
+        try:
+            ids = self.bpe.encode_to_numpy(text or "", allowed_special="all")
+        except ValueError:  # its pattern search gives up on about a million blanks in a row
+            ids = np.array(tokenizer(self.plain).encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
 
 
 @lru_cache(maxsize=2)
@@ -162,7 +174,8 @@ def pack_documents(documents: DataFrame, ranks: str | None = None, windows=WINDO
     length) and ``step_group``. Every document ends with id 1, so a null or
     empty text gives one piece of one token. Repeated rows are packed as
     separate documents. ``ranks`` is a byte-level rank file present on every
-    machine (default: ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``).
+    machine (default: ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``), with the
+    same vocabulary beside it as a ``.json`` tokenizer file.
     Sequence and group numbers start at partition number x 2^40.
     """
     end = np.array([END_ID], dtype="<u4").tobytes()
