@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
@@ -145,3 +145,39 @@ def constraint_summary(tables: dict[str, DataFrame], length_limits: dict,
         F.col("fk_column").alias("column_name"),
         F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violating_rows")))
     return union_all(parts)
+
+
+def violations_per_load(facts: DataFrame, members: DataFrame, dimensions: tuple[str, ...] = ("video", "platform", "site")) -> DataFrame:
+    """``load_no, dimension, repeated_key_rows, orphan_facts``: the key violations
+    that the warehouse holds after each load.
+
+    Every load only changes the counts: a member row may make its key a repeated
+    one and ends the violations of facts that came before it; a fact is an
+    orphan until its member arrives. The changes are found per key and summed
+    up over the loads, so no load needs a check of the whole warehouse.
+    """
+    members = members.where(F.col("dimension").isin(*dimensions))
+    loads = facts.select("load_no").union(members.select("load_no")).distinct()
+    of_key = Window.partitionBy("dimension", "skey").orderBy("load_no")
+    held = (members.groupBy("dimension", "skey", "load_no").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("after", F.sum("n").over(of_key)).withColumn("before", F.col("after") - F.col("n")))
+    repeated = lambda c: F.when(F.col(c) > 1, F.col(c)).otherwise(0)
+    repeats = held.select("load_no", "dimension", (repeated("after") - repeated("before")).alias("repeated"),
+                          F.lit(0).cast("long").alias("orphans"))
+
+    keys = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(f"{d}_skey").alias("skey")) for d in dimensions]))
+    first = members.where("skey IS NOT NULL").groupBy("dimension", "skey").agg(F.min("load_no").alias("member_load"))
+    waiting = (facts.select("load_no", keys.alias("of")).where("of.skey IS NOT NULL")
+               .groupBy("load_no", "of.dimension", "of.skey").agg(F.count(F.lit(1)).alias("n"))
+               .join(first, ["dimension", "skey"], "left").where("member_load IS NULL OR member_load > load_no"))
+    change = lambda load, n: F.struct(F.col(load).alias("load_no"), n.alias("orphans"))
+    orphans = (waiting.select("dimension", F.explode(F.array(change("load_no", F.col("n")), change("member_load", -F.col("n"))))
+                              .alias("change")).where("change.load_no IS NOT NULL")
+               .select("change.load_no", "dimension", F.lit(0).cast("long").alias("repeated"), "change.orphans"))
+
+    so_far = Window.partitionBy("dimension").orderBy("load_no")  # one row per load
+    every = loads.select("load_no", F.explode(F.array(*map(F.lit, dimensions))).alias("dimension"))
+    changes = repeats.union(orphans).groupBy("load_no", "dimension").agg(F.sum("repeated").alias("r"), F.sum("orphans").alias("o"))
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(so_far)
+    return every.join(changes, ["load_no", "dimension"], "left").select(
+        "load_no", "dimension", total("r").alias("repeated_key_rows"), total("o").alias("orphan_facts"))

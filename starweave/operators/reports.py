@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starweave.functions.columns import (
     EVENT_CODE, channel_of, contains_code, hour_key, octet_over, parse_utc, utc_day,
 )
+from starweave.operators.incremental import with_arrival_day
 from starweave.operators.star import derive_columns, kept_rows
 
 
@@ -183,3 +184,17 @@ def video_lifecycle(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
         F.max("last").alias("last_minute"), F.count("day").alias("active_days"),
         F.sum("desktop").alias("desktop_events"), F.sum("mobile").alias("mobile_events"),
         F.sum("other").alias("other_events"))
+
+
+def completeness_by_delay(raw: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``day, days_after, event_count, complete_share``: the kept events of each UTC
+    day by how many days later their file arrived, and the share of the day's
+    events there by then. Rows of unannounced files and rows without a minute
+    are left out; ``days_after`` is negative for a file that came before the event."""
+    day = F.to_date("datetime_skey")
+    counts = (kept_rows(with_arrival_day(raw, arrivals)).where("datetime_skey IS NOT NULL")
+              .groupBy(day.alias("day"), F.date_diff("arrival_date", day).alias("days_after"))
+              .agg(F.count(F.lit(1)).alias("event_count")))
+    of_day = Window.partitionBy("day")
+    return counts.withColumn("complete_share", F.sum("event_count").over(of_day.orderBy("days_after"))
+                             / F.sum("event_count").over(of_day))

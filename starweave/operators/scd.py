@@ -181,6 +181,28 @@ def point_in_time(lookups: DataFrame, dim: DataFrame) -> DataFrame:
                     F.col("_v.price").alias("price"), F.col("_v.location").alias("location")))
 
 
+def restated_prices(lookups: DataFrame, feed: DataFrame, dim: DataFrame) -> DataFrame:
+    """For each lookup the price known when it was asked and the price the
+    history gives now: ``lookup_id, product_id, price_then, price_now,
+    feed_date_then, feed_date_now, restated``.
+
+    A price comes from the latest feed date up to the day asked about (then the
+    latest received row), or from the dimension if no feed row applies. ``feed``
+    has ``landed_at``; what landed after the question was not known then.
+    """
+    asked = lookups.select("lookup_id", KEY, "asked_at", utc_date("asked_at").alias("_day"))
+    rows = feed.select(F.col(KEY).alias("_id"), "landed_at",
+                       F.struct("feed_date", "received_at", "product", "price", "location").alias("_row"))
+    known = F.when(F.col("landed_at") <= F.col("asked_at"), F.col("_row"))
+    found = (asked.join(rows, (asked[KEY] == F.col("_id")) & (F.col("_row.feed_date") <= F.col("_day")), "left")
+             .groupBy("lookup_id", KEY).agg(F.max(known).alias("_then"), F.max("_row").alias("_now"))
+             .join(point_in_time(lookups, dim).select("lookup_id", "price"), "lookup_id"))
+    price = lambda row: F.when(F.col(row).isNull(), F.col("price")).otherwise(F.col(f"{row}.price"))
+    return found.select("lookup_id", KEY, price("_then").alias("price_then"), price("_now").alias("price_now"),
+                        F.col("_then.feed_date").alias("feed_date_then"), F.col("_now.feed_date").alias("feed_date_now"),
+                        (~price("_then").eqNullSafe(price("_now"))).alias("restated"))
+
+
 def current_key(lookups: DataFrame, dim: DataFrame) -> DataFrame:
     """Each lookup with the key of its product's open version."""
     open_ = open_version_per_member(dim).select(KEY, F.col("o_skey").alias(SKEY))

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import (
@@ -114,20 +114,21 @@ def build_star(raw: DataFrame, code: str = EVENT_CODE) -> Star:
                 fact_table(rows, video, platform, site))
 
 
-def dimension_labels(rows: DataFrame) -> DataFrame:
+def dimension_labels(rows: DataFrame, first: str | None = None) -> DataFrame:
     """Every distinct non-null label of the four dimensions from one pass
     over the kept rows: ``dim`` (minute, video, platform or site), ``label``
-    (text labels) and ``minute``. Each task reduces its rows to distinct
-    labels before the shuffle, so the result is as small as the dimensions."""
+    (text labels) and ``minute``, and with ``first`` the label's smallest value of
+    that column. Each task reduces its rows to distinct labels before the
+    shuffle, so the result is as small as the dimensions."""
     pairs = F.array(
         F.struct(F.lit("minute").alias("dim"), F.lit(None).cast("string").alias("label"),
                  F.col("datetime_skey").alias("minute")),
         *[F.struct(F.lit(d).alias("dim"), F.col(c).alias("label"),
                    F.lit(None).cast("timestamp_ntz").alias("minute"))
           for d, c in (("video", "video_title"), ("platform", "platform_type"), ("site", "site"))])
-    return (rows.select(F.inline(pairs))
-            .where(F.col("label").isNotNull() | F.col("minute").isNotNull())
-            .distinct())
+    labels = (rows.select(*[first] * bool(first), F.inline(pairs))
+              .where(F.col("label").isNotNull() | F.col("minute").isNotNull()))
+    return labels.groupBy("dim", "label", "minute").agg(F.min(first).alias(first)) if first else labels.distinct()
 
 
 def emit_star(raw: DataFrame, sink: Callable[[DataFrame, str], None],
@@ -199,3 +200,16 @@ def star_join(fact: DataFrame, dimvideo: DataFrame, dimplatform: DataFrame,
             .join(site, "site_skey", "left")
             .join(video, "video_skey", "left")
             .select("datetime_skey", "platform_type", "site", "video_title", "events"))
+
+
+def merged_titles(rows: DataFrame, dimvideo: DataFrame) -> DataFrame:
+    """``video_title, video_skey, fact_rows, member_title, member_skey``: for each
+    title of the kept rows the member it belongs to once titles that differ
+    only in case or outer spaces are one. The title with the most facts stays."""
+    counted = (rows.where("video_title IS NOT NULL").groupBy("video_title").agg(F.count(F.lit(1)).alias("fact_rows"))
+               .join(dimvideo, "video_title"))
+    variants = Window.partitionBy(F.lower(F.trim("video_title")))
+    stays = F.min(F.struct(-F.col("fact_rows"), "video_title", "video_skey")).over(variants)
+    return (counted.withColumn("stays", stays)
+            .select("video_title", "video_skey", "fact_rows", F.col("stays.video_title").alias("member_title"),
+                    F.col("stays.video_skey").alias("member_skey")))

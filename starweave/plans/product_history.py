@@ -41,6 +41,12 @@ def scd2_point_in_time_lookup(spark: SparkSession, tables_dir: str) -> DataFrame
     return scd.point_in_time(read_table(spark, tables_dir, "product_lookups"), _dim(spark, tables_dir))
 
 
+def lookup_price_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price known when each lookup was asked against the price known now."""
+    return scd.restated_prices(read_table(spark, tables_dir, "product_lookups"),
+                               read_table(spark, tables_dir, "product_feed_files"), _dim(spark, tables_dir))
+
+
 def scd2_current_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The open version's key for each lookup's product."""
     return scd.current_key(read_table(spark, tables_dir, "product_lookups"), _dim(spark, tables_dir))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.operators import profile, reports
-from starweave.session import read_table
+from starweave.operators import profile, redelivery, reports
+from starweave.session import read_table, work_dir
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,3 +151,19 @@ def title_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def video_lifecycle_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last minute, active days and events by platform per title."""
     return reports.video_lifecycle(_raw(spark, tables_dir))
+
+
+def raw_redelivery_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw log with one delivery of every file, and the list of files
+    delivered more than once; return the cleaned log."""
+    out = work_dir(spark, "raw_redelivery_removal", fresh=True)
+    redelivery.counted_deliveries(_raw(spark, tables_dir)).write.parquet(f"{out}/counted")
+    counted = spark.read.parquet(f"{out}/counted")
+    redelivery.redelivered_files(counted).write.parquet(f"{out}/redelivered_files")
+    redelivery.one_delivery(counted).write.parquet(f"{out}/video_log")
+    return spark.read.parquet(f"{out}/video_log")
+
+
+def daily_count_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each day's event count is after how many days."""
+    return reports.completeness_by_delay(_raw(spark, tables_dir), read_table(spark, tables_dir, "file_arrivals"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starweave.operators import star
 from starweave.session import read_table, work_dir
@@ -62,3 +63,19 @@ def load_mixed_files(spark: SparkSession, landing: str) -> DataFrame:
     aside.write.parquet(f"{out}/set_aside")
     return star.kept_rows(raw).select("file_name", "datetime_skey", "platform_type", "site", "video_title",
                                       "events")
+
+
+def video_member_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge video members whose titles differ only in case or outer spaces.
+
+    Writes ``dimvideo`` without the absorbed members and ``facttable`` with the
+    moved keys; returns where every title went.
+    """
+    raw = read_table(spark, tables_dir, "video_log").unionByName(read_table(spark, tables_dir, "wh_raw_log"))
+    out, rows = work_dir(spark, "video_member_merge", fresh=True), star.kept_rows(raw)
+    star.merged_titles(rows, star.dim_video(rows)).write.parquet(f"{out}/titles")
+    titles = spark.read.parquet(f"{out}/titles")
+    (titles.where("video_skey = member_skey").select("video_skey", "video_title").write.parquet(f"{out}/dimvideo"))
+    moved = titles.select("video_title", F.col("member_skey").alias("video_skey"))
+    star.fact_table(rows, moved, star.dim_platform(rows), star.dim_site(rows)).write.parquet(f"{out}/facttable")
+    return titles

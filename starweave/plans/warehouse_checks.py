@@ -54,6 +54,12 @@ def warehouse_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFram
                                       prefix=WAREHOUSE_PREFIX)
 
 
+def constraint_status_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated member keys and facts without a member after each load."""
+    return quality.violations_per_load(read_table(spark, tables_dir, "wh_fact_loads"),
+                                       read_table(spark, tables_dir, "wh_member_loads"))
+
+
 def dimension_member_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (key, title) pairs of the warehouse video dimension with the
     number of copies repeated appends left."""
@@ -69,7 +75,7 @@ def create_star_schema(spark: SparkSession, tables_dir: str, database: str = "st
     from starweave.session import work_dir
 
     location = work_dir(spark, "create_star_schema", fresh=True)
-    warehouse.create_database(spark, database, location)
+    warehouse.replace_database(spark, database, location)
     warehouse.register_tables(spark, database, {
         t: f"{tables_dir.rstrip('/')}/{WAREHOUSE_PREFIX}{t}.parquet" for t in STAR_TABLES})
     names = warehouse.create_star_tables(spark, database, location)
