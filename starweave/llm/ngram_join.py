@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.components import saved, saved_alone
-from starweave.llm.linking import bits_apart, document_groups, in_two_passes, linked_sets
+from starweave.llm.linking import bits_apart, document_groups, in_one_pass, linked_sets
 from starweave.llm.words import shingle_set, signed
 from starweave.session import read_table
 
@@ -29,6 +29,8 @@ FRAGMENTS = 4
 #: 64-bit words of the bitmap that bounds how much two sets differ, and of its
 #: short form, which travels with every key.
 BITMAP_WORDS, SHORT_WORDS = 32, 8
+#: Distinct sets of a task remembered, to tell copies.
+_REMEMBERED = 1_000_000
 
 
 def ngram_order(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +87,7 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = order.value[0]
+        place, seen = order.value[0], set()
         for batch in batches:
             items, sizes, firsts, maps = [], [], [], []
             for text in batch.column(2):
@@ -93,8 +95,13 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
                 # Similar sets share one of these: the others cannot make up the overlap.
                 n_first = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                 ranks = place[found % np.uint64(ORDER_BUCKETS)]
-                firsts.append(signed(found[np.lexsort((found, ranks))[:n_first]]))
-                items.append(xxhash.xxh3_64_intdigest(found.tobytes()) >> 1 if len(found) else None)
+                item = xxhash.xxh3_64_intdigest(found.tobytes()) >> 1 if len(found) else None
+                # Copies within a task give their n-grams once.
+                firsts.append(None if item in seen else signed(found[np.lexsort((found, ranks))[:n_first]]))
+                if len(seen) >= _REMEMBERED:
+                    seen.clear()
+                seen.add(item)
+                items.append(item)
                 sizes.append(len(found))
                 maps.append(bitmap(found))
             yield pa.RecordBatch.from_arrays(
@@ -105,7 +112,7 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
     rows = saved(texts.mapInArrow(describe, "doc_id long, text_hash long, item long, size long, "
                                             "firsts array<long>, bitmap array<long>"), "ngram-sets")
     items = saved(rows.where("item is not null").groupBy("item").agg(
-        F.min(F.struct("doc_id", "text_hash", "size", "bitmap", "firsts")).alias("one"),
+        F.min(F.struct("doc_id", "text_hash", "size", "bitmap")).alias("one"),
         F.min("doc_id").alias("smallest")), "ngram-items")
 
     # A bitmap folded onto itself is the parity bitmap of wider buckets.
@@ -154,7 +161,7 @@ def similar_documents(documents: DataFrame, width: int = 3, percent: int = 90) -
                 .where((100 + percent) * F.col("common") >= percent * (F.col("size_a") + F.col("size_b"))))
 
     links = saved_alone(documents.sparkSession, "links", lambda: linked_sets(
-        in_two_passes(items.select(F.explode("one.firsts").alias("key"), "item")), described, texts, width, percent,
+        in_one_pass(rows.select(F.explode("firsts").alias("key"), "item")), described, texts, width, percent,
         may_match, similar))
     return document_groups(rows, items, links)
 
