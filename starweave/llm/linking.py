@@ -161,12 +161,15 @@ def linked_sets(shared: DataFrame, items: DataFrame, texts: DataFrame, width: in
 
     roots = connected_components(links)
     rooted = saved(keys.join(roots, keys["item"] == roots["node"], "left")
-                   .select("key", "item", "size", "indexed", F.coalesce("root", "item").alias("root"))
+                   .select("key", "item", "size", "alone", "indexed", F.coalesce("root", "item").alias("root"))
                    .join(items.select("item", "traits"), "item"), "rooted-keys")
     small, large = rooted.where("indexed").alias("small"), rooted.alias("large")
+    # Shingles that a set has alone are no overlap, which rules out most texts beside a large family.
+    most = F.least(F.col("small.size") - F.col("small.alone"), F.col("large.size") - F.col("large.alone"))
+    enough = (100 + percent) * most >= percent * (F.col("small.size") + F.col("large.size"))
     crossing = (small.join(large, (F.col("small.key") == F.col("large.key")) & (F.col("small.root") != F.col("large.root"))
                            & (F.struct("small.size", "small.item") < F.struct("large.size", "large.item"))
-                           & may_match(F.col("small.traits"), F.col("large.traits")))
+                           & enough & may_match(F.col("small.traits"), F.col("large.traits")))
                 .select(F.col("small.item").alias("a"), F.col("large.item").alias("b")).distinct())
     return links.union(saved(similar(crossing, sets).select("a", "b"), "links"))
 
