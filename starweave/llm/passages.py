@@ -3,9 +3,10 @@
 For a hash function, every subsequence of a text has a smallest word-shingle
 hash. A Cartesian tree over the hashes groups the text's many subsequences
 into few compact windows that share one: all subsequences inside the window
-around its smallest hash. Documents whose windows meet under several hash
-functions share a passage with high probability, whatever its bounds. Such
-pairs are verified on their texts, and the exact bounds are found.
+around its smallest hash. Windows of different hash functions are joined where
+they overlap by a passage, which gives the subsequences that share several
+smallest hashes. Texts that have such a group in common are candidates. They
+are verified on their texts, and the exact bounds are found.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.linking import rows_of, saved
+from starweave.llm.components import saved, saved_alone
+from starweave.llm.linking import rows_of
 from starweave.llm.words import hash_words, mix, shingles, signed, split_words
 from starweave.session import read_table
 
@@ -28,8 +30,8 @@ SHINGLE = 5
 MIN_WORDS = 50
 #: ...and at least this share of their shingles recurs.
 MIN_SHARED = 0.8
-#: Hash functions, and how many of them must agree on a pair of documents.
-HASHES, AGREEING = 4, 2
+#: Hash functions. Two of them must agree on a passage.
+HASHES = 4
 #: Distinct texts of a task remembered, so that copies are cut into windows once.
 _REMEMBERED = 1_000_000
 
@@ -37,14 +39,19 @@ _REMEMBERED = 1_000_000
 def compact_windows(hashes: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """``(first, at, last)`` of every compact window that holds a subsequence
     of ``least`` hashes: the smallest hash of each subsequence from ``first``
-    to ``last`` that includes ``at`` is the one at ``at`` (the leftmost among
-    equals). These are the nodes of the Cartesian tree, from its root down."""
+    to ``last`` that includes ``at`` has the hash at ``at`` as its smallest.
+    These are the nodes of the Cartesian tree, from its root down. Of equal
+    hashes any may be the node; near the edge of a range that repeats itself
+    the middle one is taken, which keeps the tree flat."""
     open_ranges = [(0, len(hashes) - 1)]
     while open_ranges:
         first, last = open_ranges.pop()
         if last - first + 1 < least:
             continue
         at = first + int(hashes[first:last + 1].argmin())
+        if at - first < least <= last - at:
+            equal = np.flatnonzero(hashes[first:last + 1] == hashes[at])
+            at = first + int(equal[len(equal) // 2])
         yield first, at, last
         open_ranges += [(first, at - 1), (at + 1, last)]
 
@@ -74,15 +81,28 @@ def shared_passages(own: np.ndarray, other: np.ndarray, min_words: int = MIN_WOR
     return found
 
 
-def window_keys(texts: DataFrame) -> DataFrame:
-    """``key, item, at`` for the compact windows of all texts: the smallest
-    hash with the number of its function, the text, and where the hash lies."""
+def surroundings(found: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Three short hashes for each place ``at`` of a text's shingles, each of two
+    shingles around it. Every passage with the place in it holds one of the
+    three pairs. Zero where the text ends before."""
+    step = (MIN_WORDS - SHINGLE) // 3
+    padded = np.pad(found, 2 * step)
+    before, left, right, after = (padded[at + k * step] for k in (0, 1, 3, 4))
+    pairs = ((before, left), (left, right), (right, after))
+    return np.stack([np.where((a != 0) & (b != 0), (mix(a + np.uint64(k)) ^ b) >> np.uint64(48), 0)
+                     for k, (a, b) in enumerate(pairs)], axis=1).astype(np.int32)
+
+
+def windows(texts: DataFrame) -> DataFrame:
+    """``key, item, number, first, at, last, around`` for the compact windows of
+    all texts: the smallest hash, the text, the hash function, the places, and
+    the surroundings of the smallest hash."""
     least = MIN_WORDS - SHINGLE + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, items, places = [], [], []
+            keys, places, around = [np.empty(0, np.int64)], [np.empty((0, 5), np.int64)], [np.empty((0, 3), np.int32)]
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if item in seen:
                     continue
@@ -92,32 +112,108 @@ def window_keys(texts: DataFrame) -> DataFrame:
                 found = text_shingles(text.as_py())
                 for number in range(HASHES if len(found) >= least else 0):
                     hashes = mix(found + np.uint64(number + 1))
-                    at = np.array([at for _, at, _ in compact_windows(hashes, least)])
-                    keys.append(signed(hashes[at] // np.uint64(HASHES) * np.uint64(HASHES) + np.uint64(number)))
-                    items.append(np.full(len(at), item))
-                    places.append(at)
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (keys, items, places)],
-                                                 names=["key", "item", "at"])
+                    own = np.array([(item, number, *window) for window in compact_windows(hashes, least)])
+                    keys.append(signed(hashes[own[:, 3]]))
+                    places.append(own)
+                    around.append(surroundings(found, own[:, 3]))
+            near = np.concatenate(around)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys)), *map(pa.array, np.concatenate(places).T),
+                 pa.ListArray.from_arrays(np.arange(0, near.size + 1, 3, dtype=np.int32), near.ravel())],
+                names=["key", "item", "number", "first", "at", "last", "around"])
+
+    return texts.select("item", "text").mapInArrow(
+        cut, "key long, item long, number long, first long, at long, last long, around array<int>")
+
+
+def shared_only(rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` several items have, with the smallest of these
+    as ``leader``. Keys are reduced before they are shuffled, and the join of
+    a key with very many rows can be split."""
+    leaders = rows.groupBy("key").agg(F.min("item").alias("leader"), F.max("item").alias("most")).where("leader < most")
+    return rows.join(leaders.drop("most"), "key")
+
+
+def shared_groups(shared: DataFrame) -> DataFrame:
+    """``key, item, start, end, around`` for the subsequences of a text that have
+    the smallest hashes of two functions in common, from an interval join of its
+    ``shared`` windows. ``start`` to ``end`` are the words of the two shingles,
+    ``around`` the surroundings of one of them.
+
+    Windows are joined if both hold one subsequence of the least length, with
+    both smallest hashes in it. Those lie in the same or in adjoining
+    stretches of that length, which also parts the windows of a long text.
+    """
+    least = MIN_WORDS - SHINGLE + 1
+    stretch = F.floor(F.col("at") / least)
+    one = shared.withColumn("stretch", stretch).alias("one")
+    other = shared.withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1))).alias("other")
+    low, high = F.least("one.at", "other.at"), F.greatest("one.at", "other.at")
+    first, last = F.greatest("one.first", "other.first"), F.least("one.last", "other.last")
+    return (one.join(other, (F.col("one.item") == F.col("other.item")) & (F.col("one.stretch") == F.col("other.stretch"))
+                     & (F.col("one.number") < F.col("other.number")) & (high - low < least)
+                     & (first <= low) & (high <= last) & (last - first + 1 >= least))
+            .select(F.xxhash64("one.key", "other.key").alias("key"), "one.item", low.alias("start"),
+                    (high + SHINGLE).alias("end"), "one.around"))
+
+
+def verified(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """``item, start, end, other, last`` for the passages that the texts of the
+    ``pairs`` ``a, b`` share; ``other`` (and ``last``) is a document with it."""
+    @F.pandas_udf("array<struct<start:long,end:long,own:boolean>>")
+    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
+        """Passages of ``b`` that ``a`` has (own) and of ``a`` that ``b`` has."""
+        found = []
+        for one, other in zip(map(text_shingles, a), map(text_shingles, b)):
+            found.append([(start, end, own) for own, x, y in ((False, one, other), (True, other, one))
+                          for start, end in shared_passages(x, y)])
+        return pd.Series(found)
+
+    return (pairs.join(described.toDF("b", "text_b", "doc_b"), "b").join(described.toDF("a", "text_a", "doc_a"), "a")
+            .select("a", "b", "doc_a", "doc_b", F.explode(compare("text_a", "text_b")).alias("span"))
+            .select(F.when(F.col("span.own"), F.col("b")).otherwise(F.col("a")).alias("item"), "span.start", "span.end",
+                    F.when(F.col("span.own"), F.col("doc_a")).otherwise(F.col("doc_b")).alias("other"))
+            .withColumn("last", F.col("other")))
 
-    return texts.select("item", "text").mapInArrow(cut, "key long, item long, at long")
 
+def still_open(groups: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``groups`` that lie in no verified passage of their text."""
+    found = spans.select(F.col("item").alias("of"), F.col("start").alias("from"), F.col("end").alias("to"))
+    return groups.join(found, (F.col("item") == F.col("of")) & (F.col("from") <= F.col("start"))
+                       & (F.col("end") <= F.col("to")), "left_anti")
 
-def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of texts whose windows meet under enough hash functions.
 
-    Each text is paired with the first text of every key it shares, so a
-    passage in many texts gives as many pairs as texts. Windows meet if their
-    smallest hashes lie within one of the overlapping stretches of the text.
+def shared_spans(texts: DataFrame) -> DataFrame:
+    """``item, start, end, other, last`` for the passages that differing
+    ``texts`` (``doc_id, item, text``) share.
+
+    Each text is compared with the first text that has a group of its
+    subsequences, so a passage in many texts gives as many pairs as texts. That
+    text may lack the rest of the passage. Texts with a group that this leaves
+    outside all verified passages are therefore compared with each other, if the
+    group's surroundings agree too, since many texts may have a phrase in
+    common: again with the first of them, then those still open among themselves.
     """
-    of_key = Window.partitionBy("key")
-    stretch = F.floor(F.col("at") / 128)
-    return (keys.select("key", "item", "at", F.min("item").over(of_key).alias("first"))
-            .where("first <> item")
-            .select(F.col("first").alias("a"), F.col("item").alias("b"), F.pmod("key", F.lit(HASHES)).alias("number"),
-                    F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
-            .distinct().groupBy("a", "b", "stretch").agg(F.count("*").alias("agreeing"))
-            .where(F.col("agreeing") >= AGREEING).select("a", "b").distinct())
+    shared = saved(shared_only(saved(windows(texts), "windows")), "shared-windows")
+    groups = saved(shared_only(shared_groups(shared)), "shared-groups")
+    described = saved(rows_of(texts, groups.select("item").distinct(), "item").groupBy("item").agg(
+        F.first("text").alias("text"), F.min("doc_id").alias("doc_id")), "passage-texts")
+    with_leader = lambda rows: rows.where("leader <> item").select(F.col("leader").alias("a"), F.col("item").alias("b"))
+    compared = saved(with_leader(groups).distinct(), "passage-pairs")
+    spans = saved(verified(compared, described), "passages")
+
+    around = (groups.select("key", "item", "start", "end", F.posexplode("around")).where("col <> 0")
+              .select(F.xxhash64("key", "pos", "col").alias("key"), "item", "start", "end"))
+    for all_pairs in (False, True):
+        left = saved(shared_only(still_open(around, spans)), "open-groups")
+        one, other = left.alias("one"), left.alias("other")
+        pairs = with_leader(left) if not all_pairs else one.join(
+            other, (F.col("one.key") == F.col("other.key")) & (F.col("one.item") < F.col("other.item"))).select(
+            F.col("one.item").alias("a"), F.col("other.item").alias("b"))
+        pairs = saved(pairs.distinct().join(compared, ["a", "b"], "left_anti"), "passage-pairs")
+        compared = compared.union(pairs)
+        spans = spans.union(saved(verified(pairs, described), "passages"))
+    return spans
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -130,25 +226,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     copies of each other. Other columns are ignored.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("item"), "text").where("text is not null")
-    pairs = saved(candidate_pairs(window_keys(texts)), "passage-candidates")
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "wanted")
-    described = saved(rows_of(texts, wanted, "item").groupBy("item").agg(
-        F.first("text").alias("text"), F.min("doc_id").alias("doc_id")), "passage-texts")
-
-    @F.pandas_udf("array<struct<start:long,end:long,own:boolean>>")
-    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        """Passages of ``b`` that ``a`` has (own) and of ``a`` that ``b`` has."""
-        found = []
-        for one, other in zip(map(text_shingles, a), map(text_shingles, b)):
-            found.append([(start, end, own) for own, x, y in ((False, one, other), (True, other, one))
-                          for start, end in shared_passages(x, y)])
-        return pd.Series(found)
-
-    spans = (pairs.join(described.toDF("b", "text_b", "doc_b"), "b").join(described.toDF("a", "text_a", "doc_a"), "a")
-             .select("a", "b", "doc_a", "doc_b", F.explode(compare("text_a", "text_b")).alias("span"))
-             .select(F.when(F.col("span.own"), F.col("b")).otherwise(F.col("a")).alias("item"), "span.start", "span.end",
-                     F.when(F.col("span.own"), F.col("doc_a")).otherwise(F.col("doc_b")).alias("other"))
-             .withColumn("last", F.col("other")))
+    spans = saved_alone(documents.sparkSession, "shared-passages", lambda: shared_spans(texts))
     n_words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))).cast("long")
     copies = (texts.groupBy("item").agg(F.count("*").alias("n"), F.min("doc_id").alias("other"),
                                         F.max("doc_id").alias("last"), F.min(n_words).alias("end"))

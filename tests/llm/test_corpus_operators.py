@@ -190,6 +190,26 @@ def test_leaks_and_passages_with_a_replaced_word(spark):
     assert {r.doc_id for r in passages.repeated_passages(docs).collect()} == {1, 3}
 
 
+def test_passages_equal_brute_force(spark):
+    """Texts made of passages that others quote whole, in part or not at all."""
+    quotes = [_text(70 + i, 75) for i in range(4)]
+    part = lambda quote, first, last: " ".join(quote.split()[first:last])
+    texts = {1: f"{part(quotes[0], 0, 30)} {_text(1)} {part(quotes[1], 20, 55)}", 2: f"{_text(2)} {quotes[0]}",
+             3: f"{quotes[0]} {_text(3)} {quotes[1]}", 4: f"{quotes[1]} {_text(4)}", 5: f"{part(quotes[2], 0, 40)} {_text(5)}",
+             6: f"{_text(6)} {part(quotes[2], 5, 75)} {_text(7)}", 7: quotes[2], 8: quotes[3], 9: _text(8), 10: "the " * 5000}
+    cut = {i: passages.text_shingles(t) for i, t in texts.items()}
+    expected = {(i, span) for i in cut for j in cut if i != j for span in passages.shared_passages(cut[i], cut[j])}
+    got = passages.repeated_passages(spark.createDataFrame(_rows(texts), COLUMNS)).collect()
+    assert {(r.doc_id, (p.start, p.end)) for r in got for p in r.passages} == expected
+    assert {i for i, _ in expected} == {2, 3, 4, 6, 7}
+
+
+def test_windows_of_repeated_words_stay_flat():
+    hashes = np.full(200_000, 7, dtype=np.uint64)
+    found = list(passages.compact_windows(hashes, 46))
+    assert len(found) < 2 * len(hashes) / 46 and found[0][1] == len(hashes) // 2
+
+
 def test_leaks_with_replaced_words_and_short_items_are_found(spark):
     counted = [(len(m), int(m, 2)) for m in contamination.MASKS[:2]]
     for length in range(13, 26):
