@@ -86,7 +86,8 @@ def surroundings(found: np.ndarray, at: np.ndarray) -> np.ndarray:
     shingles around it. Every passage with the place in it holds one of the
     three pairs. Zero where the text ends before."""
     step = (MIN_WORDS - SHINGLE) // 3
-    padded = np.pad(found, 2 * step)
+    beyond = np.zeros(2 * step, dtype=np.uint64)
+    padded = np.concatenate([beyond, found, beyond])
     before, left, right, after = (padded[at + k * step] for k in (0, 1, 3, 4))
     pairs = ((before, left), (left, right), (right, after))
     return np.stack([np.where((a != 0) & (b != 0), (mix(a + np.uint64(k)) ^ b) >> np.uint64(48), 0)
@@ -110,12 +111,13 @@ def windows(texts: DataFrame) -> DataFrame:
                     seen.clear()
                 seen.add(item)
                 found = text_shingles(text.as_py())
-                for number in range(HASHES if len(found) >= least else 0):
-                    hashes = mix(found + np.uint64(number + 1))
-                    own = np.array([(item, number, *window) for window in compact_windows(hashes, least)])
-                    keys.append(signed(hashes[own[:, 3]]))
-                    places.append(own)
-                    around.append(surroundings(found, own[:, 3]))
+                if len(found) < least:
+                    continue
+                own = np.array([(item, number, *window) for number in range(HASHES)
+                                for window in compact_windows(mix(found + np.uint64(number + 1)), least)])
+                keys.append(signed(mix(found[own[:, 3]] + (own[:, 1] + 1).astype(np.uint64))))
+                places.append(own)
+                around.append(surroundings(found, own[:, 3]))
             near = np.concatenate(around)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys)), *map(pa.array, np.concatenate(places).T),
