@@ -9,39 +9,20 @@ and Spark ML inside the JVM.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.llm.labelled_urls import ORDINARY, UNWANTED
 from starweave.session import read_table
 
 #: What to do with a host (and its subdomains) below a path.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
          "com/fr/": "allow", "com/de/": "block"}
 
-#: Words of hosts that sell gambling, drugs, adult content, loans, links and stolen goods.
-UNWANTED = """
-casino poker slots jackpot roulette betting bets bet win winner lottery bonus spins pills viagra pharmacy
-meds cheap discount replica adult xxx porn sex cams escort nude x dating loans payday cash crypto doubler
-spam farm links backlinks seo followers clicks offers warez crack keygen serial torrent free prize claim
-""".split()
-#: Words of ordinary hosts: news, reference, science, public bodies, shops, blogs.
-ORDINARY = """
-news weather nation station tradition education restaurant information another mother other thinking
-north south earth health theatre orchestra gathering heritage museum library history science nature
-garden gardening kitchen cooking reading writing children parents teacher student university research
-institute hospital doctor city street house home building energy water river mountain island travel
-hotel railway transport engineer machine computer software python data open book reader paper letter
-times herald post journal report story stories radio music concert painting photo design fashion shoes
-furniture stone iron metal bread coffee tea fishing running cycling football tennis athletics theorem
-method shore other the then there within hand land sand wind thunder winter summer spring autumn
-""".split()
-
-
 def host_of(url: Column) -> Column:
     """Host of a URL with A-Z in lower case; empty without ``://`` or for null."""
     return F.translate(F.regexp_extract(_known(url), r"(?s)^.*?://([^/?#]*)", 1),
@@ -68,27 +49,33 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(fits(r), F.lit(r)) for r in ordered], F.lit(None).cast("string"))
 
 
-def ngrams(text: Column, widths=(3, 4)) -> Column:
-    """Array of the character n-grams of ``text`` with its ends marked."""
-    marked = F.concat(F.lit("^"), text, F.lit("$"))
-    return F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1))),
-                    lambda i, n=n: F.substring(marked, i, F.lit(n)))
-        for n in widths]))
+def ngrams(text: Column, widths=(3, 4, 5)) -> Column:
+    """Array of the character n-grams of ``text`` with a blank at both ends."""
+    marked = F.concat(F.lit(" "), F.trim(text), F.lit(" "))
+
+    def of_width(width: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.substring(marked, at, F.lit(width)))
+
+    return F.flatten(F.array(*map(of_width, widths)))
 
 
 def url_features(urls: DataFrame, buckets: int) -> DataFrame:
-    """Adds ``features``: hashed n-grams, told apart between host and path.
-    Digits carry no meaning in a path and count as one character."""
-    host = F.transform(ngrams(F.col("host")), lambda g: F.concat(F.lit("h"), g))
-    path = F.transform(ngrams(F.regexp_replace("path", "[0-9]+", "0")),
-                       lambda g: F.concat(F.lit("p"), g))
-    return HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="features") \
-        .transform(urls.withColumn("grams", F.concat(host, path))).drop("grams")
+    """Adds ``features``: hashed n-grams of host and path.
+
+    A word means the same in both, so their n-grams are not told apart. Digits
+    count as one character, and the last label of a host is left out: a
+    country or a reserved name says nothing about the page.
+    """
+    words = F.concat_ws("/", F.regexp_replace("host", r"^www\.|\.[^.]*$", ""), F.lower(F.ltrim("path", F.lit("/"))))
+    grams = ngrams(F.regexp_replace(F.regexp_replace(words, "[0-9]", "0"), "[^\\p{L}0]+", " "))
+    hashed = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="counts") \
+        .transform(urls.withColumn("grams", grams))
+    return Normalizer(inputCol="counts", outputCol="features").transform(hashed).drop("grams", "counts")
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str] = RULES,
-                buckets: int = 1 << 14, threshold: float = 0.5) -> DataFrame:
+                buckets: int = 1 << 16, threshold: float = 0.5) -> DataFrame:
     """``page_id, host, path, rule, verdict, block_score`` for every page.
 
     ``labelled`` is a small table ``host, path, blocked`` (0.0 or 1.0) to learn
@@ -96,7 +83,7 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str] = R
     rule and is allowed, since nothing speaks against it. Repeated rows are
     judged alike, and columns other than ``page_id`` and ``url`` are ignored.
     """
-    model = LogisticRegression(featuresCol="features", labelCol="blocked", regParam=0.00003,
+    model = LogisticRegression(featuresCol="features", labelCol="blocked", regParam=0.0003,
                                standardization=False,
                                maxIter=50).fit(url_features(labelled, buckets))
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"),
@@ -113,26 +100,10 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str] = R
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small table ``host, path, blocked`` to learn from: the words above,
-    each joined with others of its kind to invented hosts, and to paths below
-    ordinary hosts. What does not tell the kinds apart is dealt alike to both,
-    and ordinary URLs are the larger part, as on the web."""
-    prefixes, paths = ("", "www.", "m.", "blog."), ("/en/1", "/de/22", "/fr/3.html", "/es/4/", "/")
-    rows = []
-    for words, steps, blocked in ((UNWANTED, (1, 7), 1.0), (ORDINARY, (1, 5, 11, 23), 0.0)):
-        for i, step in product(range(len(words)), steps):
-            for joint, end in product(("-", ""), (".example.com", ".example.net", ".example.org", ".test")):
-                host = words[i] + joint + words[(i + step) % len(words)] + end
-                rows.append((prefixes[len(rows) % 4] + host, paths[len(rows) % 5], blocked))
-    hosts = [prefix + name for prefix in prefixes for name in ("example.com", "example.net", *(
-        f"{word}.test" for word in ORDINARY[::6]))]
-    forms = ("/{}-{}/{}", "/{}/{}-{}.html", "/2024/05/{}_{}/{}/", "/en/{}/{}/{}")
-    for words, steps, blocked in ((UNWANTED, (2, 9), 1.0), (ORDINARY, (2, 7, 13), 0.0)):
-        for i, step in product(range(len(words)), steps):
-            for k, form in enumerate(forms):
-                path = form.format(*(words[(i + n * step) % len(words)] for n in range(3)))
-                rows.append((hosts[(5 * i + step + k) % len(hosts)], path, blocked))
-    return spark.createDataFrame(rows, "host string, path string, blocked double")
+    """``host, path, blocked`` of the URLs labelled by hand."""
+    rows = [(url, blocked) for urls, blocked in ((UNWANTED, 1.0), (ORDINARY, 0.0)) for url in urls]
+    return spark.createDataFrame(rows, "url string, blocked double").select(
+        host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "blocked")
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
