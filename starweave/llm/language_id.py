@@ -17,12 +17,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.session import read_table
 
-#: Hash buckets of the n-grams, and the n-gram widths in bytes.
+#: Hash buckets of the n-grams, and the n-gram widths in characters.
 BUCKETS = 1 << 14
 WIDTHS = (1, 2, 3, 4)
 #: At most this many labelled texts are drawn for the fit...
@@ -30,22 +30,24 @@ TRAINING_TEXTS = 4_000
 #: ...of which this share only sets the temperature.
 CALIBRATION_SHARE = 0.2
 UNDETERMINED = "und"
-#: Text is hashed in blocks of this many bytes, which bounds the memory for long texts.
+#: Ranges of text hashes that are searched side by side for the lowest ones.
+_RANGES = 1024
+#: Text is hashed in blocks of this many characters, which bounds the memory for long texts.
 _BLOCK = 1 << 20
 
 
 def ngram_counts(text: str) -> np.ndarray:
     """How often each bucket's n-grams occur in the lower-cased text."""
-    data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), dtype=np.uint8)
+    data = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype="<u4")
     counts = np.zeros(BUCKETS, dtype=np.int64)
     for first in range(0, len(data), _BLOCK):
-        block = data[first:first + _BLOCK + max(WIDTHS) - 1].astype(np.uint32)
+        block = data[first:first + _BLOCK + max(WIDTHS) - 1]
         grams = np.zeros(len(block), dtype=np.uint32)
         for width in range(1, max(WIDTHS) + 1):
             starts = min(_BLOCK, len(block) - width + 1)
             if starts <= 0:
                 break
-            grams = (grams[:starts] << np.uint32(8)) | block[width - 1:width - 1 + starts]
+            grams = grams[:starts] * np.uint32(0x01000193) + block[width - 1:width - 1 + starts]
             if width in WIDTHS:
                 mixed = (grams + np.uint32(width)) * np.uint32(2654435761)
                 counts += np.bincount(mixed >> np.uint32(32 - 14), minlength=BUCKETS)
@@ -142,13 +144,21 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def different_texts(rows: DataFrame, count: int) -> list[Row]:
-    """``count`` of the ``rows`` that differ, the ones whose text hashes lowest.
+    """``text, lang`` of ``count`` different texts of each language, the ones
+    whose text hashes lowest.
 
-    The hashes alone tell how far to read, so that few texts are compared.
+    The hashes alone tell how far to read, so that few texts are compared. The
+    rows are read twice, whatever the number of languages.
     """
-    hashed = rows.withColumn("hash", F.xxhash64("text"))
-    last = hashed.select("hash").distinct().orderBy("hash").limit(count).agg(F.max("hash")).first()[0]
-    return hashed.where(F.col("hash") <= last).distinct().orderBy("hash", "text").limit(count).collect()
+    hashed = rows.select("text", "lang", F.xxhash64("text").alias("hash"))
+    lowest = hashed.select("lang", "hash").distinct()
+    # First within ranges of a language, so that no task gets all hashes of one.
+    for group in (["lang", F.pmod("hash", F.lit(_RANGES))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        lowest = lowest.withColumn("place", place).where(F.col("place") <= count).drop("place")
+    last = lowest.groupBy("lang").agg(F.max("hash").alias("last"))  # one row for each language
+    drawn = hashed.join(F.broadcast(last), "lang").where("hash <= last").select("text", "lang", "hash").distinct()
+    return sorted(drawn.collect(), key=lambda r: (r.lang, r.hash, r.text))
 
 
 def fit_language_model(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageModel | None:
@@ -163,9 +173,7 @@ def fit_language_model(labelled: DataFrame, training_texts: int = TRAINING_TEXTS
         return None
     idf = np.log((1 + total) / (1 + found)) + 1
     languages = sorted(r.lang for r in labelled.select("lang").distinct().collect())
-    share = max(training_texts // len(languages), 1)
-    drawn = [row for language in languages
-             for row in different_texts(labelled.where(F.col("lang") == language), share)]
+    drawn = different_texts(labelled, max(training_texts // len(languages), 1))
     vectors = [tf_idf(ngram_counts(r.text), idf) for r in drawn]
     labels = np.array([languages.index(r.lang) for r in drawn])
     order = np.random.default_rng(11).permutation(len(drawn))
