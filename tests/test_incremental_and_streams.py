@@ -132,3 +132,15 @@ def test_ingest_streams_load_each_file_once(spark, scratch):
     counts = {r.table_name: r.rows_loaded for r in loading.loaded_row_counts(spark, warehouse).collect()}
     assert counts == {t: df.count() for t, df in built.items()}
     assert loading.load_stage(spark, stage, warehouse).count() == 0
+
+
+def test_backlog_of_runs_is_loaded_in_one_pass(spark, scratch):
+    raw, each, backlog = _raw(spark), f"{scratch}/each", f"{scratch}/backlog"
+    for name, _, _ in FILES:
+        incremental.load_run(raw.where(F.col("file_name") == name), each, ["arrived"])
+    assert incremental.load_in_order(raw, F.col("file_name"), backlog, ["arrived"]) == list(range(len(FILES)))
+    assert len(list(Path(backlog, "facttable").glob("batch_id=*"))) == 1
+    for run in range(len(FILES)):  # each run left the same star
+        for table in ("dimdate", "dimvideo", "dimplatform", "dimsite", "facttable"):
+            one, other = (sorted(map(str, incremental.read_star_table(spark, d, table, run).collect())) for d in (each, backlog))
+            assert one == other
