@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starweave.llm.components import saved, saved_alone
 from starweave.llm.linking import rows_of
-from starweave.llm.words import hash_words, mix, shingles, signed, split_words
+from starweave.llm.words import distinct, hash_words, mix, shingles, signed, split_words
 from starweave.session import read_table
 
 #: Words of a shingle.
@@ -34,6 +34,8 @@ MIN_SHARED = 0.8
 HASHES = 4
 #: Distinct texts of a task remembered, so that copies are cut into windows once.
 _REMEMBERED = 1_000_000
+#: Texts whose windows, about a hundred each, are returned at once.
+_AT_ONCE = 1000
 
 
 def compact_windows(hashes: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -43,17 +45,19 @@ def compact_windows(hashes: np.ndarray, least: int) -> Iterator[tuple[int, int,
     These are the nodes of the Cartesian tree, from its root down. Of equal
     hashes any may be the node; near the edge of a range that repeats itself
     the middle one is taken, which keeps the tree flat."""
-    open_ranges = [(0, len(hashes) - 1)]
+    repeats = len(distinct(hashes)) < len(hashes)
+    open_ranges = [(0, len(hashes) - 1)] if len(hashes) >= least else []
     while open_ranges:
         first, last = open_ranges.pop()
-        if last - first + 1 < least:
-            continue
         at = first + int(hashes[first:last + 1].argmin())
-        if at - first < least <= last - at:
+        if repeats and at - first < least <= last - at:
             equal = np.flatnonzero(hashes[first:last + 1] == hashes[at])
             at = first + int(equal[len(equal) // 2])
         yield first, at, last
-        open_ranges += [(first, at - 1), (at + 1, last)]
+        if at - first >= least:
+            open_ranges.append((first, at - 1))
+        if last - at >= least:
+            open_ranges.append((at + 1, last))
 
 
 def text_shingles(text: str | None) -> np.ndarray:
@@ -65,7 +69,10 @@ def shared_passages(own: np.ndarray, other: np.ndarray, min_words: int = MIN_WOR
     """Word ranges ``[start, end)`` of a text whose shingles ``own`` recur in
     ``other``: the longest runs that start and end with a recurring shingle
     and in which every gap leaves the share of recurring ones high enough."""
-    known = np.isin(own, other)
+    known = np.zeros(len(own), dtype=bool)
+    if len(other):
+        ordered = np.sort(other)
+        known = ordered[np.minimum(np.searchsorted(ordered, own), len(ordered) - 1)] == own
     found, least = [], min_words - SHINGLE + 1
     edges = np.flatnonzero(np.diff(np.concatenate([[0], known.astype(np.int8), [0]])))
     start = end = hits = None
@@ -102,30 +109,31 @@ def windows(texts: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in (all_rows.slice(at, _AT_ONCE) for all_rows in batches for at in range(0, all_rows.num_rows, _AT_ONCE)):
             keys, places, around = [np.empty(0, np.int64)], [np.empty((0, 5), np.int64)], [np.empty((0, 3), np.int32)]
-            for item, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if item in seen:
+            for text_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if text_id in seen:
                     continue
                 if len(seen) >= _REMEMBERED:
                     seen.clear()
-                seen.add(item)
+                seen.add(text_id)
                 found = text_shingles(text.as_py())
                 if len(found) < least:
                     continue
-                own = np.array([(item, number, *window) for number in range(HASHES)
+                own = np.array([(text_id, number, *window) for number in range(HASHES)
                                 for window in compact_windows(mix(found + np.uint64(number + 1)), least)])
                 keys.append(signed(mix(found[own[:, 3]] + (own[:, 1] + 1).astype(np.uint64))))
                 places.append(own)
                 around.append(surroundings(found, own[:, 3]))
             near = np.concatenate(around)
+            item, *rest = np.concatenate(places).T
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys)), *map(pa.array, np.concatenate(places).T),
+                [pa.array(np.concatenate(keys)), pa.array(item), *(pa.array(place, pa.int32()) for place in rest),
                  pa.ListArray.from_arrays(np.arange(0, near.size + 1, 3, dtype=np.int32), near.ravel())],
                 names=["key", "item", "number", "first", "at", "last", "around"])
 
     return texts.select("item", "text").mapInArrow(
-        cut, "key long, item long, number long, first long, at long, last long, around array<int>")
+        cut, "key long, item long, number int, first int, at int, last int, around array<int>")
 
 
 def shared_only(rows: DataFrame) -> DataFrame:
@@ -165,8 +173,10 @@ def verified(pairs: DataFrame, described: DataFrame) -> DataFrame:
     @F.pandas_udf("array<struct<start:long,end:long,own:boolean>>")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
         """Passages of ``b`` that ``a`` has (own) and of ``a`` that ``b`` has."""
-        found = []
-        for one, other in zip(map(text_shingles, a), map(text_shingles, b)):
+        found, before = [], None
+        for text, other in zip(a, map(text_shingles, b)):
+            if text != before:  # the pairs of a leader come one after the other
+                before, one = text, text_shingles(text)
             found.append([(start, end, own) for own, x, y in ((False, one, other), (True, other, one))
                           for start, end in shared_passages(x, y)])
         return pd.Series(found)
@@ -204,10 +214,13 @@ def shared_spans(texts: DataFrame) -> DataFrame:
     compared = saved(with_leader(groups).distinct(), "passage-pairs")
     spans = saved(verified(compared, described), "passages")
 
-    around = (groups.select("key", "item", "start", "end", F.posexplode("around")).where("col <> 0")
-              .select(F.xxhash64("key", "pos", "col").alias("key"), "item", "start", "end"))
+    left_open = groups
     for all_pairs in (False, True):
-        left = saved(shared_only(still_open(around, spans)), "open-groups")
+        # Most groups lie in a verified passage, so those are dropped before the rest is spread out.
+        left_open = saved(still_open(left_open, spans), "open-groups")
+        around = (left_open.select("item", "key", F.posexplode("around")).where("col <> 0")
+                  .select(F.xxhash64("key", "pos", "col").alias("key"), "item"))
+        left = saved(shared_only(around), "open-surroundings")
         one, other = left.alias("one"), left.alias("other")
         pairs = with_leader(left) if not all_pairs else one.join(
             other, (F.col("one.key") == F.col("other.key")) & (F.col("one.item") < F.col("other.item"))).select(
@@ -230,9 +243,11 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.xxhash64("text").alias("item"), "text").where("text is not null")
     spans = saved_alone(documents.sparkSession, "shared-passages", lambda: shared_spans(texts))
     n_words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))).cast("long")
-    copies = (texts.groupBy("item").agg(F.count("*").alias("n"), F.min("doc_id").alias("other"),
-                                        F.max("doc_id").alias("last"), F.min(n_words).alias("end"))
-              .where((F.col("n") > 1) & (F.col("end") >= MIN_WORDS))
+    copied = (texts.groupBy("item").agg(F.count("*").alias("n"), F.min("doc_id").alias("other"), F.max("doc_id").alias("last"))
+              .where("n > 1").drop("n"))
+    # Only the words of copied texts are counted.
+    copies = (rows_of(texts.select("item", "text"), copied, "item").groupBy("item", "other", "last").agg(F.min(n_words).alias("end"))
+              .where(F.col("end") >= MIN_WORDS)
               .select("item", F.lit(0).cast("long").alias("start"), "end", "other", "last"))
     passages = (spans.union(copies).groupBy("item", "start", "end")
                 .agg(F.min("other").alias("other"), F.max("last").alias("last"))

@@ -5,16 +5,13 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from starweave.llm.pretokens import PieceCache
-
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_HASHES = PieceCache(lambda word: xxhash.xxh3_64_intdigest(word) >> 1)
 
 
 def hash_words(words: list) -> np.ndarray:
-    """A 64-bit hash per word."""
-    return np.fromiter(map(_HASHES.__getitem__, words), dtype=np.int64,
-                       count=len(words)).astype(np.uint64)
+    """A 63-bit hash per word. Hashing a word again costs less than looking it
+    up, and nothing is kept, however many different words there are."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words)) >> np.uint64(1)
 
 
 def split_words(text: str) -> list[bytes]:
@@ -46,8 +43,17 @@ def signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for the short arrays of a text several times as
+    fast as ``np.unique``."""
+    values = np.sort(values)
+    first = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles; a text with fewer than
     ``width`` words is one shingle, a text without words has none."""
     words = hash_words(split_words(text or ""))
-    return np.unique(shingles(words, min(width, max(len(words), 1))))
+    return distinct(shingles(words, min(width, max(len(words), 1))))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -15,6 +16,7 @@ from starweave.llm import (
     contamination, language_id, line_dedup, line_quality, ngram_join, packing, passages, sharding,
     token_counts, url_filter,
 )
+from starweave.llm.words import hash_words
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "su", "ta") for b in ("ra", "ven", "do", "list", "p", "qu")]
@@ -204,6 +206,17 @@ def test_passages_equal_brute_force(spark):
     assert {i for i, _ in expected} == {2, 3, 4, 6, 7}
 
 
+def test_hashing_words_keeps_no_memory():
+    words = [b"made-up-%d" % n for n in range(100_000)]
+    tracemalloc.start()
+    try:
+        hash_words(words)
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 100_000
+
+
 def test_windows_of_repeated_words_stay_flat():
     hashes = np.full(200_000, 7, dtype=np.uint64)
     found = list(passages.compact_windows(hashes, 46))
