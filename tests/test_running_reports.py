@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starweave.operators import profile_store, quality, redelivery, star
+from starweave.operators import profile, profile_store, quality, redelivery, star
 
 RAW = "file_name string, date_time string, title_path string, events string"
 
@@ -44,6 +44,14 @@ def test_one_delivery_of_each_file_stays(spark):
     assert redelivery.redelivered_files(redelivery.counted_deliveries(kept)).count() == 0
 
 
+def test_rows_are_counted_in_more_tasks_as_the_log_grows(spark, monkeypatch):
+    monkeypatch.setattr(redelivery, "ROWS_PER_TASK", 10)
+    raw = spark.createDataFrame([("f", str(n % 990), None, "1") for n in range(1000)], RAW)
+    for counted in (redelivery.counted_deliveries(raw), redelivery.counted_rows(raw, "n")):
+        assert counted.rdd.getNumPartitions() >= 100
+    assert profile.repeated_rows(raw).count() == 10
+
+
 def test_title_with_most_facts_stays(spark):
     paths = ["news|Ärger"] * 2 + ["news| ärger "] * 3 + ["news|x", "news|X", "news|z"]
     rows = star.kept_rows(spark.createDataFrame([("f", "2026-03-01T00:00:00Z", p, "206") for p in paths], RAW))
