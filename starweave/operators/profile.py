@@ -11,6 +11,7 @@ from starweave.functions.columns import (
     video_title,
 )
 from starweave.operators.keys import dense_keys
+from starweave.operators.redelivery import counted_rows
 
 
 def filter_event_code(raw: DataFrame, code: str = EVENT_CODE) -> DataFrame:
@@ -128,6 +129,4 @@ def code_counts(raw: DataFrame) -> DataFrame:
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
     """Rows that occur more than once (nulls equal to nulls), with copies."""
-    cols = ["file_name", "date_time", "title_path", "events"]
-    return (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    return counted_rows(raw, "copies").where(F.col("copies") > 1)
