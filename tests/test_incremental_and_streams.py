@@ -123,6 +123,15 @@ def test_count_stream_matches_batch_counts(spark, scratch):
     assert sorted(map(tuple, spark.read.parquet(out).collect()), key=str) == expected
 
 
+def test_count_stream_keeps_its_few_counts_in_one_store(spark, scratch):
+    landing, ckpt = Path(scratch) / "landing", Path(scratch) / "ckpt"
+    _deliver(landing, FILES)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    _wait([jobs.start_count_stream(spark, str(landing), f"{scratch}/counts", str(ckpt))])
+    assert [p.name for p in (ckpt / "state" / "0").iterdir() if p.name.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_ingest_streams_load_each_file_once(spark, scratch):
     built = star.build_star(_raw(spark).drop("arrived")).tables()
     stage, warehouse, ckpt = f"{scratch}/stage", f"{scratch}/wh", f"{scratch}/ckpt"
