@@ -112,6 +112,13 @@ def test_star_stream_survives_restart_and_matches_batch(spark, scratch):
     assert loaded.count() == len(FILES) and loaded.select("file_name").distinct().count() == len(FILES)
 
 
+def test_rows_of_mixed_files_need_no_other_tasks(spark, scratch):
+    _deliver(Path(scratch), FILES[:1])
+    rows, aside = csv_files.read_mixed_csv(spark, scratch)
+    assert rows.rdd.getNumPartitions() == 1
+    assert rows.count() == len(FILES[0][2]) and aside.count() == 0
+
+
 def test_count_stream_matches_batch_counts(spark, scratch):
     landing, out, ckpt = Path(scratch) / "landing", f"{scratch}/counts", f"{scratch}/ckpt"
     _deliver(landing, FILES[:1])
