@@ -112,6 +112,16 @@ def test_star_stream_survives_restart_and_matches_batch(spark, scratch):
     assert loaded.count() == len(FILES) and loaded.select("file_name").distinct().count() == len(FILES)
 
 
+def test_small_batches_use_few_tasks(spark, scratch, monkeypatch):
+    landing, used = Path(scratch) / "landing", []
+    _deliver(landing, FILES)
+    monkeypatch.setattr(jobs, "load_landed_files",
+                        lambda session, *_: used.append(session.conf.get("spark.sql.shuffle.partitions")))
+    _wait([jobs.start_star_stream(spark, str(landing), f"{scratch}/star", f"{scratch}/ckpt", max_files_per_trigger=3)])
+    assert used == ["1", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "1"
+
+
 def test_rows_of_mixed_files_need_no_other_tasks(spark, scratch):
     _deliver(Path(scratch), FILES[:1])
     rows, aside = csv_files.read_mixed_csv(spark, scratch)
