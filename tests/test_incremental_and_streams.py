@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from starweave.operators import incremental, loading, star
-from starweave.session import read_table
+from starweave.session import local_table, read_table
 from starweave.sources import csv_files
 from starweave.streaming import jobs
 
@@ -122,6 +122,13 @@ def test_small_batches_use_few_tasks(spark, scratch, monkeypatch):
     assert spark.conf.get("spark.sql.shuffle.partitions") != "1"
 
 
+def test_local_table_keeps_every_value(spark):
+    rows = [('a "b", c\\d é\n.csv', 1 << 60, ["x", None]), (None, None, []), ("", -1, None)]
+    columns = {"path": "string", "arrived": "bigint", "missing": "array<string>"}
+    assert list(map(tuple, local_table(spark, columns, rows).collect())) == rows
+    assert local_table(spark, columns, []).count() == 0
+
+
 def test_rows_of_mixed_files_need_no_other_tasks(spark, scratch):
     _deliver(Path(scratch), FILES[:1])
     rows, aside = csv_files.read_mixed_csv(spark, scratch)
